@@ -51,7 +51,9 @@ def dataset_profile_approx(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
 def sales_histogram(enriched: DataFrame, bins: int = SALES_BINS, clip: tuple[float, float] = SALES_CLIP) -> DataFrame:
     """Unit sales clipped to [0, 100] in equal bins over the observed clipped range."""
     lo, hi = clip
-    clipped = enriched.select(F.least(F.greatest(F.col("unit_sales"), F.lit(lo)), F.lit(hi)).alias("v"))
+    sales = F.col("unit_sales")
+    # greatest/least skip nulls, so a null sale would otherwise be clipped to the lower bound.
+    clipped = enriched.select(F.when(sales.isNotNull(), F.least(F.greatest(sales, F.lit(lo)), F.lit(hi))).alias("v"))
     return equal_width_histogram(clipped, "v", bins, "rows")
 
 
@@ -87,11 +89,8 @@ def daily_trend(enriched: DataFrame) -> DataFrame:
 
 
 def _mean_by(enriched: DataFrame, key) -> DataFrame:
-    return (
-        enriched.where(F.col("unit_sales").isNotNull())
-        .groupBy(key)
-        .agg(F.avg("unit_sales").alias("mean_sales"), F.count("*").alias("rows"))
-    )
+    """Mean and count of the non-null unit sales per group of all rows."""
+    return enriched.groupBy(key).agg(F.avg("unit_sales").alias("mean_sales"), F.count("unit_sales").alias("rows"))
 
 
 def weekday_seasonality(enriched: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def promo_lift(effect: DataFrame) -> DataFrame:
 
 def holiday_effect(enriched: DataFrame) -> DataFrame:
     """Mean non-null unit sales on national holidays and on other days."""
-    stats = _mean_by(enriched, "is_national_holiday")
+    stats = _mean_by(enriched.where(F.col("unit_sales").isNotNull()), "is_national_holiday")
     return stats.select(
         "is_national_holiday", _label("is_national_holiday", HOLIDAY_LABELS).alias("label"), "mean_sales", "rows"
     )
