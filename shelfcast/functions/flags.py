@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 PROMO_TRUE = ["true", "1", "1.0"]
 PROMO_FALSE = ["false", "0", "0.0"]
 
+# Characters trimmed from both ends of the flag: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\v"
+
 
 def normalized_flag(raw: Column) -> Column:
     """The flag text with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(raw, r"^\s+|\s+$", ""))
+    return F.lower(F.btrim(raw, F.lit(WHITE_SPACE)))
 
 
 def promo_flag(raw: Column) -> Column:

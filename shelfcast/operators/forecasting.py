@@ -198,15 +198,31 @@ def forest_estimator(seed: int = 42, num_trees: int = 100, max_depth: int = 12,
         seed=seed,
         maxMemoryInMB=1024,
         cacheNodeIds=True,
-        checkpointInterval=10,
+        # The cached node ids gain one lineage step per tree level, so depth bounds the lineage
+        # and no checkpoint is needed.
+        checkpointInterval=-1,
     )
 
 
+# Rows per partition of the forest's training set. Every partition sends the split statistics
+# of every open node to the reducers, so more partitions than the rows need only add shuffle.
+FOREST_ROWS_PER_PARTITION = 50_000
+
+
 def fit_forest(model_input: DataFrame, cap: int = 500_000, seed: int = 42, **params):
-    """Fit the forest on at most ``cap`` training rows drawn by :func:`cap_training_rows`."""
-    work_root(model_input.sparkSession)
+    """Fit the forest on at most ``cap`` training rows drawn by :func:`cap_training_rows`.
+
+    The capped rows are laid out in a fixed number of partitions (about 50,000 rows each, at
+    most the cluster's parallelism) by hashing their key, so the bootstrap, which draws per
+    partition, is the same for the same rows and seed.
+    """
+    spark = model_input.sparkSession
+    work_root(spark)
     train = cap_training_rows(_training(model_input), cap=cap, seed=seed)
-    rows = _vectors(train).select("vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    n = train.count()
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // FOREST_ROWS_PER_PARTITION)))
+    laid_out = train.repartition(parts, *KEY).sortWithinPartitions(*KEY)
+    rows = _vectors(laid_out).select("vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return forest_estimator(seed=seed, **params).fit(rows)
     finally:

@@ -9,6 +9,7 @@ rows, which avoids running the dedup shuffle a second time for them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import clean_sales, readable_sales
 from shelfcast.operators.enrichment import enrich_for_segments, enrich_sales
@@ -47,8 +48,21 @@ def segment_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_codes(t: RawTables) -> DataFrame:
-    """The label dictionary of the enriched table, fitted from the readable feed rows."""
-    return fit_category_codes(enrich_for_segments(readable_sales(t.sales), t.stores, t.products))
+    """The label dictionary of the enriched table, fitted from the stores and items that sold.
+
+    The enriched labels are those of the stores and items present in the clean feed, so the
+    feed is reduced to its distinct keys (combined in each map task) before the lookups join.
+    """
+    keys = readable_sales(t.sales).select(
+        F.explode(F.array(F.struct(F.lit("s").alias("k"), F.col("store_nbr").alias("v")), F.struct(F.lit("i").alias("k"), F.col("item_nbr").alias("v")))).alias("e")
+    ).select("e.k", "e.v").distinct()
+    stores_sold = keys.where(F.col("k") == "s").select(F.col("v").alias("store_nbr"))
+    items_sold = keys.where(F.col("k") == "i").select(F.col("v").alias("item_nbr"))
+    store_labels = t.stores.join(stores_sold, "store_nbr", "left_semi").select("city", "state", "type", F.lit(None).cast("string").alias("family"))
+    item_labels = t.products.join(items_sold, "item_nbr", "left_semi").select(
+        *[F.lit(None).cast("string").alias(c) for c in ("city", "state", "type")], "family"
+    )
+    return fit_category_codes(store_labels.unionByName(item_labels))
 
 
 def feature_table_from(t: RawTables) -> DataFrame:

@@ -19,8 +19,8 @@ def build_session(
     """Create (or reuse) a session with the settings the jobs assume.
 
     AQE stays on so Spark coalesces small shuffles and splits skewed ones at run time; the
-    session time zone is UTC so dates and arrival times are read the same everywhere; the web
-    UI is off.
+    session time zone is UTC so dates and arrival times are read the same everywhere; Kryo
+    serialises the tree learner's statistics faster than Java serialisation; the web UI is off.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -34,6 +34,7 @@ def build_session(
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.serializer", "org.apache.spark.serializer.KryoSerializer")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
