@@ -336,3 +336,17 @@ def model_vs_baseline(results: DataFrame) -> DataFrame:
     b = F.lit(None if base_mae is None else base_mae[0]).cast("double")
     change = F.when(b.isNull() | (b == 0), F.lit(None).cast("double")).otherwise((F.col("MAE") / b - F.lit(1.0)) * F.lit(100.0))
     return results.select("model", "MAE", change.alias("mae_change_pct"))
+
+
+def forecast_error_by_family(predictions: DataFrame, families: DataFrame) -> DataFrame:
+    """MAE and RMSE (4 places) of each model per product family over rows with an actual value.
+
+    ``families`` maps item_nbr to family; items without a family form the null group.
+    """
+    labelled = lookup_join(predictions.where(F.col("actual").isNotNull()), families.select("item_nbr", "family"), ["item_nbr"])
+    err = F.col("actual") - F.col("prediction")
+    return labelled.groupBy("model", "family").agg(
+        F.count("*").alias("rows"),
+        F.round(F.avg(F.abs(err)), 4).alias("MAE"),
+        F.round(F.sqrt(F.avg(err * err)), 4).alias("RMSE"),
+    )

@@ -198,3 +198,32 @@ def most_elastic_segments(elasticities: DataFrame, k: int = 10) -> DataFrame:
 def least_elastic_segments(elasticities: DataFrame, k: int = 5) -> DataFrame:
     """The k segments with the lowest elasticity, ranked from the highest among them."""
     return _ranked_segments(elasticities, k, lowest=True)
+
+
+def promo_calendar(daily: DataFrame) -> DataFrame:
+    """Per family and calendar month: days with a segment row, share of them with any promotion,
+    and the mean promotion rate, to see whether promotions cluster in one season."""
+    return (
+        daily.groupBy("family", F.month("date").alias("month"))
+        .agg(
+            F.count("*").alias("segment_days"),
+            safe_ratio(F.count_if(F.col("promo_rate") > 0).cast("double"), F.count("*")).alias("promo_day_share"),
+            F.avg("promo_rate").alias("mean_promo_rate"),
+        )
+        .orderBy("family", "month")
+    )
+
+
+def series_profile(enriched: DataFrame) -> DataFrame:
+    """Per store-item series: rows, first and last date, mean non-null sales and promoted share.
+
+    Series are sparse and of very different lengths; this shows which series carry enough rows
+    for lag and rolling features.
+    """
+    return enriched.groupBy("store_nbr", "item_nbr").agg(
+        F.count("*").alias("rows"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg("unit_sales").alias("mean_sales"),
+        F.avg(F.col("onpromotion").cast("double")).alias("promo_share"),
+    )

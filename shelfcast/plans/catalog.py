@@ -418,3 +418,21 @@ def most_elastic_segments(spark: SparkSession, folder: str, k: int = 10) -> Data
 
 def least_elastic_segments(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return reports.least_elastic_segments(inputs.elasticities(spark, folder), k)
+
+
+# --------------------------------------------------------------------------- further reports
+
+
+def promo_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.promo_calendar(daily_promo(spark, folder))
+
+
+def series_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.series_profile(inputs.enriched(spark, folder))
+
+
+def forecast_error_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline and ridge errors per family on the validation weeks."""
+    split = inputs.split_table(spark, folder)
+    preds = forecasting.predict_demand(split, "MeanBaseline").unionByName(forecasting.predict_demand(split, "ridge"))
+    return forecasting.forecast_error_by_family(preds, read_products(spark, folder))

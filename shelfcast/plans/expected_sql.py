@@ -489,6 +489,19 @@ EXPECTED_SQL: dict[str, str] = {
     ),
 }
 
+EXPECTED_SQL["promo_calendar"] = _with(
+    ",".join([_ENRICHED, _DAILY]),
+    """SELECT family, CAST(month(date) AS INTEGER) AS month, count(*) AS segment_days,
+              count(*) FILTER (WHERE promo_rate > 0) / count(*) AS promo_day_share, avg(promo_rate) AS mean_promo_rate
+       FROM daily GROUP BY 1, 2 ORDER BY 1, 2""",
+)
+EXPECTED_SQL["series_profile"] = _with(
+    _ENRICHED,
+    """SELECT store_nbr, item_nbr, count(*) AS rows, min(date) AS first_date, max(date) AS last_date,
+              avg(unit_sales) AS mean_sales, avg(onpromotion) AS promo_share
+       FROM enriched GROUP BY store_nbr, item_nbr""",
+)
+
 # Histograms need the data range first, so they are written as full statements.
 _ENRICHED_VIEW = f"WITH {_ENRICHED} SELECT * FROM enriched"
 EXPECTED_SQL["sales_histogram"] = _histogram(
