@@ -311,10 +311,11 @@ class Comparison:
 def compare_models(split_table: DataFrame, features: list[str] | None = None, cap: int = 500_000, seed: int = 42) -> Comparison:
     """Fit baseline, ridge and forest on training rows and score all three on validation rows.
 
-    The model input is persisted once, so the feature windows run a single time for all fits.
+    The fits read the split table several times, so pass a materialised one (written or
+    checkpointed) rather than a plan that recomputes the feature windows on every read.
     """
     features = features or select_features(split_table.columns)
-    model_input = prepare_model_input(split_table, features).persist(StorageLevel.MEMORY_AND_DISK)
+    model_input = prepare_model_input(split_table, features)
     train_rows = split_table.where(F.col("split") == "train").select(*KEY, "unit_sales")
     val_rows = split_table.where(F.col("split") == "validation").select(*KEY, "unit_sales")
     base = baseline_predict(val_rows, baseline_fit(train_rows)).withColumn("model", F.lit("MeanBaseline"))

@@ -230,16 +230,16 @@ def baseline_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_predict(spark: SparkSession, folder: str) -> DataFrame:
-    split = inputs.split_table(spark, folder).select(*KEY, "unit_sales", "split")
+    split = inputs.model_split_table(spark, folder).select(*KEY, "unit_sales", "split")
     return forecasting.baseline_predict(_validation(split), forecasting.baseline_fit(_train(split)))
 
 
 def prepare_model_input(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.prepare_model_input(inputs.split_table(spark, folder))
+    return forecasting.prepare_model_input(inputs.model_split_table(spark, folder))
 
 
 def _model_input(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
-    split = inputs.split_table(spark, folder)
+    split = inputs.model_split_table(spark, folder)
     names = features.select_features(split.columns)
     return forecasting.prepare_model_input(split, names), names
 
@@ -260,17 +260,17 @@ def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cap_training_rows(spark: SparkSession, folder: str, cap: int = 500_000, seed: int = 42) -> DataFrame:
-    train = _train(inputs.split_table(spark, folder)).select(*KEY, "unit_sales")
+    train = _train(inputs.model_split_table(spark, folder)).select(*KEY, "unit_sales")
     return sampling.cap_training_rows(train, cap, seed)
 
 
 def predict_demand(spark: SparkSession, folder: str, model_name: str = "ridge") -> DataFrame:
     forecasting.check_model_name(model_name)
-    return forecasting.predict_demand(inputs.split_table(spark, folder), model_name)
+    return forecasting.predict_demand(inputs.model_split_table(spark, folder), model_name)
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    split = inputs.split_table(spark, folder)
+    split = inputs.model_split_table(spark, folder)
     base = forecasting.predict_demand(split, "MeanBaseline")
     ridge = forecasting.predict_demand(split, "ridge")
     return forecasting.forecast_metrics(base.unionByName(ridge))
@@ -287,7 +287,7 @@ def top_features(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "model_comparison")
-    return stages.model_stage(inputs.split_table(spark, folder), out)
+    return stages.model_stage(inputs.model_split_table(spark, folder), out)
 
 
 def model_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,6 +433,6 @@ def series_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_error_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline and ridge errors per family on the validation weeks."""
-    split = inputs.split_table(spark, folder)
+    split = inputs.model_split_table(spark, folder)
     preds = forecasting.predict_demand(split, "MeanBaseline").unionByName(forecasting.predict_demand(split, "ridge"))
     return forecasting.forecast_error_by_family(preds, read_products(spark, folder))

@@ -17,6 +17,7 @@ from shelfcast.operators.features import build_feature_table, fit_category_codes
 from shelfcast.operators.forecasting import VAL_WEEKS, with_split
 from shelfcast.operators.pricing import pricing_recommendations
 from shelfcast.operators.promotions import daily_promo, segment_elasticity
+from shelfcast.session import work_root
 from shelfcast.sources.readers import RawTables, read_tables
 
 
@@ -81,6 +82,22 @@ def split_table(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) ->
     return split_table_from(tables(spark, folder), val_weeks)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the checkpoint folder and read back.
+
+    Model fitting reads its input several times (statistics, fit, scoring); reading a written
+    copy avoids recomputing the feature windows each time and cuts the lineage, so a lost
+    executor only re-reads files.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def model_split_table(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) -> DataFrame:
+    """The split feature table, materialised for the model jobs."""
+    return materialized(split_table(spark, folder, val_weeks))
+
+
 def elasticities(spark: SparkSession, folder: str) -> DataFrame:
     return segment_elasticity(daily_promo(segment_rows(spark, folder)))
 
