@@ -1,8 +1,10 @@
 """Report tables: the data behind the exploration charts and the model, elasticity and pricing reports.
 
-Each report is one aggregate over the enriched or result table. Exact medians and quartiles
-use Spark's exact percentile; the ``*_approx`` variants use ``approx_count_distinct`` and
-``percentile_approx``, whose memory per group is fixed, for very large inputs.
+Each report is one aggregate over the enriched or result table. The exact sales median narrows
+a value band before ranking (see :mod:`shelfcast.operators.quantiles`); quartiles of the
+segment table, which has one row per segment, use Spark's exact percentile. The ``*_approx``
+variants use ``approx_count_distinct`` and ``percentile_approx``, whose memory per group is
+fixed, for very large inputs.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import calendar_columns
 from shelfcast.functions.histogram import equal_width_histogram
 from shelfcast.functions.numbers import safe_ratio
+from shelfcast.operators.quantiles import exact_median
 
 SALES_CLIP = (0.0, 100.0)
 SALES_BINS = 60
@@ -112,21 +115,32 @@ def _label(col: str, labels: dict[int, str]):
 
 
 def promo_effect(enriched: DataFrame) -> DataFrame:
-    """Per promotion flag: mean, exact median and count of non-null unit sales."""
-    return _promo_effect(enriched, F.median("unit_sales"))
+    """Per promotion flag: mean, exact median and count of non-null unit sales.
 
-
-def promo_effect_approx(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """As :func:`promo_effect` with an approximate median (rank error about 1/accuracy)."""
-    return _promo_effect(enriched, F.percentile_approx("unit_sales", 0.5, accuracy).cast("double"))
+    The median is found by :func:`shelfcast.operators.quantiles.exact_median`, which never holds
+    a whole group in one task.
+    """
+    sales = enriched.where(F.col("unit_sales").isNotNull()).select("onpromotion", "unit_sales")
+    stats = sales.groupBy("onpromotion").agg(F.avg("unit_sales").alias("mean_sales"), F.count("*").alias("rows"))
+    medians = exact_median(sales, "onpromotion", "unit_sales").withColumnRenamed("median", "median_sales")
+    return _labelled(stats.join(F.broadcast(medians), "onpromotion", "left"))
 
 
-def _promo_effect(enriched: DataFrame, median) -> DataFrame:
+def promo_effect_approx(enriched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """As :func:`promo_effect` with an approximate median (rank error at most rows/accuracy)."""
     stats = (
         enriched.where(F.col("unit_sales").isNotNull())
         .groupBy("onpromotion")
-        .agg(F.avg("unit_sales").alias("mean_sales"), median.alias("median_sales"), F.count("*").alias("rows"))
+        .agg(
+            F.avg("unit_sales").alias("mean_sales"),
+            F.percentile_approx("unit_sales", 0.5, accuracy).cast("double").alias("median_sales"),
+            F.count("*").alias("rows"),
+        )
     )
+    return _labelled(stats)
+
+
+def _labelled(stats: DataFrame) -> DataFrame:
     return stats.select("onpromotion", _label("onpromotion", PROMO_LABELS).alias("label"), "mean_sales", "median_sales", "rows")
 
 

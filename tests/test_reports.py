@@ -78,3 +78,19 @@ def test_top_and_bottom_segments(spark):
     assert (top[1].family, top[2].family) == ("F0", "F1")
     low = reports.least_elastic_segments(df, 3).collect()
     assert [(r.rank, r.elasticity) for r in low] == [(1, 0.3), (2, 0.1), (3, -0.2)]
+
+
+def test_exact_median_matches_numpy_when_narrowed(spark):
+    import random
+
+    import numpy as np
+
+    from shelfcast.operators.quantiles import exact_median
+
+    rng = random.Random(11)
+    rows = [(g, float(rng.choice([rng.randint(0, 50), rng.random() * 100]))) for g in (0, 1) for _ in range(4001 + g)]
+    rows += [(2, 5.0)] * 7
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.median for r in exact_median(df, "g", "v", band_rows=100, accuracy=50).collect()}
+    for g in (0, 1, 2):
+        assert got[g] == float(np.median([v for k, v in rows if k == g]))
