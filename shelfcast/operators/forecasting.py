@@ -205,14 +205,15 @@ def forest_estimator(seed: int = 42, num_trees: int = 100, max_depth: int = 12,
 
 
 # Rows per partition of the forest's training set. Every partition sends the split statistics
-# of every open node to the reducers, so more partitions than the rows need only add shuffle.
-FOREST_ROWS_PER_PARTITION = 50_000
+# of every open node to the reducers, so partitions beyond what the rows need only add shuffle;
+# the 500,000-row cap gives at most 50 partitions however large the cluster.
+FOREST_ROWS_PER_PARTITION = 10_000
 
 
 def fit_forest(model_input: DataFrame, cap: int = 500_000, seed: int = 42, **params):
     """Fit the forest on at most ``cap`` training rows drawn by :func:`cap_training_rows`.
 
-    The capped rows are laid out in a fixed number of partitions (about 50,000 rows each, at
+    The capped rows are laid out in a fixed number of partitions (at least 10,000 rows each, at
     most the cluster's parallelism) by hashing their key, so the bootstrap, which draws per
     partition, is the same for the same rows and seed.
     """
