@@ -219,7 +219,9 @@ def fit_forest(model_input: DataFrame, cap: int = 500_000, seed: int = 42, **par
     """
     spark = model_input.sparkSession
     work_root(spark)
-    train = cap_training_rows(_training(model_input), cap=cap, seed=seed)
+    # The cap draws from all training rows; rows without a label are dropped afterwards.
+    train_rows = model_input.where(F.col("split") == "train")
+    train = cap_training_rows(train_rows, cap=cap, seed=seed).where(F.col("label").isNotNull())
     n = train.count()
     parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // FOREST_ROWS_PER_PARTITION)))
     laid_out = train.repartition(parts, *KEY).sortWithinPartitions(*KEY)

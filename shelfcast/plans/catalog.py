@@ -18,6 +18,7 @@ from shelfcast.operators import cleaning, enrichment, features, forecasting, pri
 from shelfcast.plans import inputs, stages, upsert
 from shelfcast.session import run_folder
 from shelfcast.sources import readers
+from shelfcast.sources.storage import write_table
 
 KEY = schemas.ROW_KEY
 
@@ -306,7 +307,10 @@ def segment_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_elasticity(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.elasticities(spark, folder)
+    """The elasticity table, saved in a new run folder; returns the saved rows."""
+    path = os.path.join(run_folder(spark, "segment_elasticity"), stages.ELASTICITY)
+    write_table(inputs.elasticities(spark, folder), path)
+    return spark.read.parquet(path)
 
 
 def demand_lift(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,7 +334,10 @@ def recommendation_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pricing_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.recommendations(spark, folder)
+    """The recommendation table, saved in a new run folder; returns the saved rows by rank."""
+    path = os.path.join(run_folder(spark, "pricing_recommendations"), stages.RECOMMENDATIONS)
+    write_table(inputs.recommendations(spark, folder), path)
+    return spark.read.parquet(path).orderBy("rank")
 
 
 def top_revenue_segments(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

@@ -104,14 +104,17 @@ def model_stage(split_table: DataFrame, out_folder: str, cap: int = 500_000, see
 def elasticity_job(enriched: DataFrame, out_path: str) -> tuple[DataFrame, DataFrame]:
     """Stage five: daily segment demand over the whole period, elasticity per eligible segment.
 
-    Saves the elasticity table (ordered by elasticity, then family and cluster) and returns it
-    with its summary row.
+    Saves the elasticity table (ordered by elasticity, then family and cluster) and its summary
+    row (at ``out_path`` + ``_summary``), and returns both.
     """
+    spark = enriched.sparkSession
     table = segment_elasticity(daily_promo(enriched))
     ordered = table.orderBy(F.col("elasticity").desc(), F.col("family").asc(), F.col("cluster").asc())
     write_table(ordered, out_path)
-    saved = enriched.sparkSession.read.parquet(out_path)
-    return _ordered_elasticity(saved), elasticity_summary(saved)
+    saved = spark.read.parquet(out_path)
+    summary_path = out_path.rstrip("/") + "_summary"
+    write_table(elasticity_summary(saved), summary_path)
+    return _ordered_elasticity(saved), spark.read.parquet(summary_path)
 
 
 def _ordered_elasticity(df: DataFrame) -> DataFrame:
@@ -126,11 +129,15 @@ class PricingOutput:
 
 
 def pricing_job(spark: SparkSession, elasticity_path: str, out_path: str) -> PricingOutput:
-    """Stage six: recommendations from a saved elasticity table, saved, with summary and top 10."""
+    """Stage six: recommendations from a saved elasticity table, saved with their summary
+    (``_summary``) and the ten promoted segments with the largest gain (``_top``)."""
     recs = pricing_recommendations(spark.read.parquet(elasticity_path))
     write_table(recs.orderBy("rank"), out_path)
     saved = spark.read.parquet(out_path).orderBy("rank")
-    return PricingOutput(saved, pricing_summary(saved), top_revenue_segments(saved, 10))
+    base = out_path.rstrip("/")
+    write_table(pricing_summary(saved), base + "_summary")
+    write_table(top_revenue_segments(saved, 10), base + "_top")
+    return PricingOutput(saved, spark.read.parquet(base + "_summary"), spark.read.parquet(base + "_top").orderBy("rank"))
 
 
 def full_run(spark: SparkSession, input_folder: str, out_folder: str, fmt: str = "parquet") -> DataFrame:

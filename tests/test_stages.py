@@ -93,3 +93,19 @@ def test_full_report_skips_absent_tables(spark):
     el.write.parquet(os.path.join(out, stages.ELASTICITY))
     reports = {r.report for r in stages.full_report(spark, out).collect()}
     assert reports == {"elasticity_summary", "most_elastic_segments", "least_elastic_segments"}
+
+
+def test_elasticity_and_pricing_jobs_save_their_tables(spark, sf0001):
+    from shelfcast.plans import inputs
+
+    out = tempfile.mkdtemp(prefix="jobs-test-")
+    el_path = os.path.join(out, stages.ELASTICITY)
+    table, summary = stages.elasticity_job(inputs.enriched(spark, sf0001), el_path)
+    rows = table.collect()
+    assert rows == sorted(rows, key=lambda r: (-r.elasticity, r.family, r.cluster))
+    assert summary.first().segments == len(rows) == spark.read.parquet(el_path).count()
+    priced = stages.pricing_job(spark, el_path, os.path.join(out, stages.RECOMMENDATIONS))
+    assert [r.rank for r in priced.recommendations.collect()] == list(range(1, len(rows) + 1))
+    assert priced.summary.first().segments == len(rows)
+    assert priced.top_segments.count() <= 10
+    assert os.path.isdir(os.path.join(out, stages.RECOMMENDATIONS + "_summary"))
