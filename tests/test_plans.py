@@ -1,17 +1,18 @@
 """Checks on the physical plans: no Python in the hot path, one shuffle for all window features,
 lookups broadcast, filters and column pruning reaching the scans."""
 
+import contextlib
+import io
 import re
 
 from shelfcast.plans import inputs
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
 def _formatted(df) -> str:
-    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_feature_table_has_one_series_exchange(spark, sf0001):
