@@ -354,3 +354,13 @@ def forecast_error_by_family(predictions: DataFrame, families: DataFrame) -> Dat
         F.round(F.avg(F.abs(err)), 4).alias("MAE"),
         F.round(F.sqrt(F.avg(err * err)), 4).alias("RMSE"),
     )
+
+
+def forecast_error_by_store(predictions: DataFrame) -> DataFrame:
+    """MAE and RMSE (4 places) of each model per store over rows with an actual value."""
+    err = F.col("actual") - F.col("prediction")
+    return (
+        predictions.where(F.col("actual").isNotNull())
+        .groupBy("model", "store_nbr")
+        .agg(F.count("*").alias("rows"), F.round(F.avg(F.abs(err)), 4).alias("MAE"), F.round(F.sqrt(F.avg(err * err)), 4).alias("RMSE"))
+    )

@@ -443,3 +443,9 @@ def forecast_error_by_family(spark: SparkSession, folder: str) -> DataFrame:
     split = inputs.model_split_table(spark, folder)
     preds = forecasting.predict_demand(split, "MeanBaseline").unionByName(forecasting.predict_demand(split, "ridge"))
     return forecasting.forecast_error_by_family(preds, read_products(spark, folder))
+
+
+def forecast_error_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of all three models per store on the validation weeks, from one model comparison."""
+    comparison = forecasting.compare_models(inputs.model_split_table(spark, folder))
+    return forecasting.forecast_error_by_store(comparison.predictions)

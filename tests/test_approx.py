@@ -37,4 +37,5 @@ def test_sample_of_clean_sales(spark, sf0001):
     s = sampling.sample_sales(clean, n // 3, seed=1)
     ids = [r.id for r in s.collect()]
     assert len(ids) == n // 3 == len(set(ids))
-    assert s.join(clean, ["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"], "left_anti").count() == 0
+    # Sampled rows carry their clean values unchanged (null sales included).
+    assert set(map(tuple, s.collect())) <= set(map(tuple, clean.collect()))
