@@ -241,3 +241,34 @@ def series_profile(enriched: DataFrame) -> DataFrame:
         F.avg("unit_sales").alias("mean_sales"),
         F.avg(F.col("onpromotion").cast("double")).alias("promo_share"),
     )
+
+
+def store_opening_effect(enriched: DataFrame, first_days: int = 28) -> DataFrame:
+    """Per store: first sales date, whether it falls after the first date of the whole table
+    (the store opened during the period), and the mean daily sales over its first
+    ``first_days`` days against the mean daily sales afterwards.
+
+    Daily store totals are aggregated first (one row per store and day), so the comparison runs
+    on a calendar-sized table.
+    """
+    daily = enriched.groupBy("store_nbr", "date").agg(F.coalesce(F.sum("unit_sales"), F.lit(0.0)).alias("sales"))
+    first = daily.groupBy("store_nbr").agg(F.min("date").alias("first_date"))
+    start = enriched.agg(F.min("date")).first()[0]
+    dated = daily.join(F.broadcast(first), "store_nbr")
+    early = F.datediff(F.col("date"), F.col("first_date")) < first_days
+    stats = dated.groupBy("store_nbr", "first_date").agg(
+        F.avg(F.when(early, F.col("sales"))).alias("opening_daily_sales"),
+        F.avg(F.when(~early, F.col("sales"))).alias("later_daily_sales"),
+        F.count_if(early).alias("opening_days"),
+        F.count_if(~early).alias("later_days"),
+    )
+    return stats.select(
+        "store_nbr",
+        "first_date",
+        (F.col("first_date") > F.lit(start)).alias("opened_in_period"),
+        "opening_days",
+        "opening_daily_sales",
+        "later_days",
+        "later_daily_sales",
+        safe_ratio(F.col("opening_daily_sales"), F.col("later_daily_sales")).alias("opening_ratio"),
+    )

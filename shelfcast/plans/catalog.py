@@ -449,3 +449,7 @@ def forecast_error_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Errors of all three models per store on the validation weeks, from one model comparison."""
     comparison = forecasting.compare_models(inputs.model_split_table(spark, folder))
     return forecasting.forecast_error_by_store(comparison.predictions)
+
+
+def store_opening_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.store_opening_effect(inputs.enriched(spark, folder))

@@ -502,6 +502,22 @@ EXPECTED_SQL["series_profile"] = _with(
        FROM enriched GROUP BY store_nbr, item_nbr""",
 )
 
+EXPECTED_SQL["store_opening_effect"] = _with(
+    _ENRICHED,
+    """, daily_store AS (SELECT store_nbr, date, coalesce(sum(unit_sales), 0.0) AS sales FROM enriched GROUP BY 1, 2),
+       firsts AS (SELECT store_nbr, min(date) AS first_date FROM daily_store GROUP BY 1)
+       SELECT d.store_nbr, f.first_date, f.first_date > (SELECT min(date) FROM enriched) AS opened_in_period,
+              count(*) FILTER (WHERE d.date - f.first_date < 28) AS opening_days,
+              avg(d.sales) FILTER (WHERE d.date - f.first_date < 28) AS opening_daily_sales,
+              count(*) FILTER (WHERE d.date - f.first_date >= 28) AS later_days,
+              avg(d.sales) FILTER (WHERE d.date - f.first_date >= 28) AS later_daily_sales,
+              CASE WHEN avg(d.sales) FILTER (WHERE d.date - f.first_date >= 28) = 0 THEN NULL
+                   ELSE avg(d.sales) FILTER (WHERE d.date - f.first_date < 28) / avg(d.sales) FILTER (WHERE d.date - f.first_date >= 28) END
+                   AS opening_ratio
+       FROM daily_store d JOIN firsts f USING (store_nbr)
+       GROUP BY d.store_nbr, f.first_date""",
+)
+
 # Histograms need the data range first, so they are written as full statements.
 _ENRICHED_VIEW = f"WITH {_ENRICHED} SELECT * FROM enriched"
 EXPECTED_SQL["sales_histogram"] = _histogram(
