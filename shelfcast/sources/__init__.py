@@ -1,0 +1 @@
+"""Readers of the raw tables and the saved-table helpers."""
