@@ -82,3 +82,11 @@ def test_feature_list_and_matrix(spark):
     ft = features.build_feature_table(df)
     m = features.feature_matrix(ft).collect()
     assert len(m) == 2 and all(len(r.features) == 21 for r in m)
+
+
+def test_a_later_row_never_changes_earlier_features(spark):
+    series = {(1, 1): [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0]}
+    before = features.build_feature_table(enriched(spark, _rows(series)))
+    longer = {(1, 1): series[(1, 1)] + [100.0]}
+    after = features.build_feature_table(enriched(spark, _rows(longer))).where(f"date < '{D(2017, 1, 9)}'")
+    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
