@@ -109,3 +109,17 @@ def test_elasticity_and_pricing_jobs_save_their_tables(spark, sf0001):
     assert priced.summary.first().segments == len(rows)
     assert priced.top_segments.count() <= 10
     assert os.path.isdir(os.path.join(out, stages.RECOMMENDATIONS + "_summary"))
+
+
+def test_cached_enriched_rebuilds_when_an_input_changes(spark, sf0001):
+    inputs_dir = tempfile.mkdtemp(prefix="cache-inputs-")
+    for name in readers.TABLE_FILES.values():
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).write.parquet(os.path.join(inputs_dir, f"{name}.parquet"))
+    saved = os.path.join(tempfile.mkdtemp(prefix="cache-test-"), "enriched")
+    stages.cached_enriched(spark, inputs_dir, saved)
+    # Made-up change to the store lookup: every store moves to cluster 1.
+    stores_path = os.path.join(inputs_dir, "stores.parquet")
+    changed = spark.read.parquet(stores_path).withColumn("cluster", F.lit(1)).collect()
+    spark.createDataFrame(changed, spark.read.parquet(stores_path).schema).write.mode("overwrite").parquet(stores_path)
+    rebuilt = stages.cached_enriched(spark, inputs_dir, saved)
+    assert {r.cluster for r in rebuilt.where("cluster IS NOT NULL").select("cluster").distinct().collect()} == {1}
