@@ -9,6 +9,7 @@ parameters and scalar statistics come back to the driver, never rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -209,13 +210,62 @@ def forest_estimator(seed: int = 42, num_trees: int = 100, max_depth: int = 12,
 # the 500,000-row cap gives at most 50 partitions however large the cluster.
 FOREST_ROWS_PER_PARTITION = 10_000
 
+# The forest is grown as this many equal parts at once, each on its own share of the cores.
+FOREST_PARTS = 4
 
-def fit_forest(model_input: DataFrame, cap: int = 500_000, seed: int = 42, **params):
+
+class Forest:
+    """A random forest grown as several smaller forests of the same kind, each with its own seed.
+
+    Its prediction is the mean over all trees, which is the tree-count-weighted mean of the
+    parts' predictions, and its importances are the tree-weighted mean of the parts'
+    importances: the same quantities as for one forest of all the trees. Growing the parts in
+    parallel ships fewer split statistics, because each part reads fewer partitions.
+    """
+
+    def __init__(self, parts: list):
+        self.parts = parts
+        self.trees = [p.getNumTrees for p in parts]
+
+    @property
+    def featureImportances(self):
+        from pyspark.ml.linalg import DenseVector
+
+        total = None
+        for part, n in zip(self.parts, self.trees):
+            v = part.featureImportances.toArray() * n
+            total = v if total is None else total + v
+        norm = total.sum()
+        return DenseVector(total / norm if norm > 0 else total)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        out = df
+        for i, part in enumerate(self.parts):
+            out = part.copy().setPredictionCol(f"_raw{i}").transform(out)
+        weighted = sum(F.col(f"_raw{i}") * F.lit(float(n)) for i, n in enumerate(self.trees))
+        return out.withColumn("raw", weighted / F.lit(float(sum(self.trees)))).drop(*[f"_raw{i}" for i in range(len(self.parts))])
+
+
+def _tree_counts(num_trees: int, parts: int) -> list[int]:
+    parts = max(1, min(parts, num_trees))
+    return [num_trees // parts + (1 if i < num_trees % parts else 0) for i in range(parts)]
+
+
+def fit_forest(
+    model_input: DataFrame,
+    cap: int = 500_000,
+    seed: int = 42,
+    num_trees: int = 100,
+    max_depth: int = 12,
+    min_rows_per_leaf: int = 20,
+    parts: int = FOREST_PARTS,
+) -> Forest:
     """Fit the forest on at most ``cap`` training rows drawn by :func:`cap_training_rows`.
 
     The capped rows are laid out in a fixed number of partitions (at least 10,000 rows each, at
-    most the cluster's parallelism) by hashing their key, so the bootstrap, which draws per
-    partition, is the same for the same rows and seed.
+    most each part's share of the cluster's parallelism) by hashing their key, so the
+    bootstrap, which draws per partition, is the same for the same rows and seed. The trees are
+    grown as ``parts`` forests in parallel, with seeds ``seed``, ``seed + 1``, ...
     """
     spark = model_input.sparkSession
     work_root(spark)
@@ -223,11 +273,20 @@ def fit_forest(model_input: DataFrame, cap: int = 500_000, seed: int = 42, **par
     train_rows = model_input.where(F.col("split") == "train")
     train = cap_training_rows(train_rows, cap=cap, seed=seed).where(F.col("label").isNotNull())
     n = train.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-n // FOREST_ROWS_PER_PARTITION)))
-    laid_out = train.repartition(parts, *KEY).sortWithinPartitions(*KEY)
+    counts = _tree_counts(num_trees, parts)
+    share = max(1, spark.sparkContext.defaultParallelism // len(counts))
+    layout = max(1, min(share, -(-n // FOREST_ROWS_PER_PARTITION)))
+    laid_out = train.repartition(layout, *KEY).sortWithinPartitions(*KEY)
     rows = _vectors(laid_out).select("vec", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return forest_estimator(seed=seed, **params).fit(rows)
+        rows.count()
+
+        def grow(i: int):
+            est = forest_estimator(seed=seed + i, num_trees=counts[i], max_depth=max_depth, min_rows_per_leaf=min_rows_per_leaf)
+            return est.fit(rows)
+
+        with ThreadPoolExecutor(max_workers=len(counts)) as pool:
+            return Forest(list(pool.map(grow, range(len(counts)))))
     finally:
         rows.unpersist()
 
