@@ -41,3 +41,12 @@ def test_split_filter_stays_above_windows(spark, sf0001):
     assert window_at >= 0
     scan_filters = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert all("date" not in f or "IsNotNull" in f for f in scan_filters), scan_filters
+
+
+def test_single_partition_steps_never_carry_fact_rows(spark, sf0001):
+    """Global windows and ranks run only on calendar- or segment-sized tables."""
+    for df in (inputs.feature_table(spark, sf0001), inputs.recommendations(spark, sf0001)):
+        plan = _formatted(df)
+        singles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", plan)
+        assert singles, plan
+        assert all("item_nbr" not in cols and "store_nbr" not in cols for cols in singles), singles
