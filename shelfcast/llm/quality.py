@@ -7,38 +7,58 @@ into one Spark column expression.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
+from operator import eq
 
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.runtime import settled, whole_text
+from shelfcast.llm.runtime import settled, whole_text, with_workers
 
 #: Labelled texts that a model is fitted on at most; more of them change the rules little.
 TRAINING_ROWS = 20_000
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Numbers that describe a whole text, all from built-in functions; an empty text has 0 in each."""
-    words = F.split(F.trim(text), r"\s+")
-    count = F.size(words).cast("double")
-    found = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
-    repeats = F.size(words) - F.size(F.array_distinct(words))
-    per_word = lambda number: number / count
-    return {
-        "log_words": F.log1p(count),
-        "word_length": per_word(F.length(text)),
-        "symbol_runs": per_word(found(r"[^\p{L}\p{N}\s]{2,}")),
-        "lone_symbols": per_word(found(r"(?<!\S)[^\p{L}\p{N}\s](?!\S)")),
-        "capital_words": per_word(found(r"\p{Lu}{2,}")),
-        "digits": per_word(found(r"\p{N}+")),
-        "lines": per_word(found(r"\n")),
-        "sentences": per_word(found(r"[.!?](?!\S)")),
-        "repeated_words": per_word(repeats.cast("double")),
-    }
+STATISTICS = (
+    "log_words",
+    "word_length",
+    "symbols",
+    "lone_symbols",
+    "capitals",
+    "digits",
+    "lines",
+    "repeated_words",
+    "doubled_words",
+)
+
+_ALL = bytes(range(256))
+_others = lambda kept: bytes(b for b in _ALL if not (b < 128 and kept(chr(b))))
+_NOT_SYMBOL = _others(lambda c: not c.isalnum() and c.isprintable() and c != " ")
+_NOT_CAPITAL, _NOT_DIGIT = _others(str.isupper), _others(str.isdigit)
+
+
+def text_statistics(text: str) -> tuple[float, ...]:
+    """The named statistics of a whole text, most of them as counts per word; without words all are 0."""
+    words, data = text.split(), text.encode("utf-8", "surrogatepass")
+    if not words:
+        return (0.0,) * len(STATISTICS)
+    n, distinct = len(words), set(words)
+    return (
+        math.log1p(n),
+        len(text) / n,
+        len(data.translate(None, _NOT_SYMBOL)) / n,
+        sum(words.count(w) for w in distinct if len(w) == 1 and not w.isalnum()) / n,
+        len(data.translate(None, _NOT_CAPITAL)) / n,
+        len(data.translate(None, _NOT_DIGIT)) / n,
+        text.count("\n") / n,
+        1 - len(distinct) / n,
+        sum(map(eq, words, words[1:])) / n,
+    )
 
 
 @dataclass(frozen=True)
@@ -76,20 +96,24 @@ def labelled_sample(labels: DataFrame, key: str, label: str, rows: int) -> DataF
 def with_statistics(docs: DataFrame, text: str) -> DataFrame:
     """Add the struct ``_stat`` of text_statistics.
 
-    A generator of one row makes it, since Spark would copy plain expressions into every comparison
-    of a filter and compute them again in each.
+    A generator of one row makes it, since Spark would copy a plain expression into every comparison
+    of a filter and compute it again in each.
     """
-    numbers = text_statistics(whole_text(text))
-    return docs.select("*", F.explode(F.array(F.struct(*(c.alias(n) for n, c in numbers.items())))).alias("_stat"))
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+    def statistics(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS), dtype="float64")
+
+    return with_workers(docs).select("*", F.explode(F.array(statistics(whole_text(text)))).alias("_stat"))
 
 
-def fit_rules(rows: DataFrame, trees: int = 16, depth: int = 3, lasso: float = 0.002) -> RuleModel:
+def fit_rules(rows: DataFrame, trees: int = 10, depth: int = 3, lasso: float = 0.002) -> RuleModel:
     """Fit on rows with ``_stat`` and ``label`` 0 or 1.
 
     With labels of one class only the score is that class for every text, and with none it is 0.5.
     """
-    names = [f"_stat.{n}" for n in rows.schema["_stat"].dataType.names]
-    rows = settled(rows.select("label", "_stat"))
+    names = [f"_stat.{n}" for n in STATISTICS]
+    rows = settled(rows.select("label", "_stat").coalesce(4))  # bounded by the sample
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return RuleModel(7.0 * (2 * next(iter(counts)) - 1) if counts else 0.0, ())
@@ -97,8 +121,8 @@ def fit_rules(rows: DataFrame, trees: int = 16, depth: int = 3, lasso: float = 0
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=64, subsamplingRate=0.7, seed=7).fit(grown)
     conditions = sorted(tree_rules(forest.toDebugString, names))
     held = F.array(*(F.expr(c).cast("double") for c in conditions))
-    fitted = LogisticRegression(regParam=lasso, elasticNetParam=1.0, maxIter=100).fit(
-        rows.select("label", array_to_vector(held).alias("features"))
+    fitted = LogisticRegression(regParam=lasso, elasticNetParam=1.0, maxIter=40, tol=1e-4).fit(
+        settled(rows.select("label", array_to_vector(held).alias("features")))
     )
     weights = zip(conditions, fitted.coefficients.toArray().tolist())
     return RuleModel(float(fitted.intercept), tuple((c, w) for c, w in weights if w))
