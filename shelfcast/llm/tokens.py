@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import add
 
 import numpy as np
 
-#: Once a worker knows the ids of so many words (about 200 bytes each), it keeps those of its latest texts.
-KNOWN_WORDS = 500_000
+#: Once a worker knows the ids of so many words (about 170 bytes each), it keeps those of its latest texts.
+KNOWN_WORDS = 1_200_000
 _JOINED_WORDS = 500
 _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
@@ -17,8 +18,10 @@ _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 def _split(word: bytes) -> tuple[bytes, bytes]:
     """A word's letters and the symbols after them, which pre-tokenizers part anyway; ASCII letters in lower case."""
     core = word.rstrip(_SYMBOLS)
+    if core.isalpha():
+        return core.lower(), word[len(core) :]
     if core and b"<|" not in word and (core[-1] < 128 or core.decode("utf-8", "replace")[-1].isalpha()):
-        return core.lower() if core.isascii() else core, word[len(core) :]
+        return core, word[len(core) :]
     return word, b""
 
 
@@ -60,10 +63,11 @@ class WordEncoder:
 
     def _encode_group(self, group: list[list[bytes]]) -> Iterator[bytes]:
         known, words = self._known, set().union(*group)
-        split = {w: _split(w) for w in words - known.keys()}
-        parts = list({p for pair in split.values() for p in pair} - known.keys())
+        new = list(words - known.keys())
+        cores, tails = map(list, zip(*map(_split, new))) if new else ([], [])
+        parts = list({*cores, *tails} - known.keys())
         known.update(zip(parts, self._encode_words(parts)))
-        known.update({w: known[a] + known[b] for w, (a, b) in split.items()})
+        known.update(zip(new, map(add, map(known.__getitem__, cores), map(known.__getitem__, tails))))
         for text in group:
             yield b"".join(map(known.__getitem__, text))
         if len(known) > KNOWN_WORDS:  # common words are in every group, so they stay
