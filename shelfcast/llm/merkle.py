@@ -100,7 +100,7 @@ def with_next(docs: DataFrame, key: str, text: str) -> DataFrame:
     rows = docs.select(
         F.col(key).alias("_key"), F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("_order"), whole_text(text).alias("_text")
     )
-    runs = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    runs = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = rows.agg(F.percentile_approx(F.col("_order").cast("double"), [k / runs for k in range(1, runs)], 100 * runs)).first()[0]
     splits = [-float("inf"), *sorted(set(cuts or [0.0])), float("inf")]
     bucket = Bucketizer(splits=splits, inputCol="_number", outputCol="_bucket")
