@@ -3,15 +3,12 @@
 from shelfcast.functions.calendar import CALENDAR_FIELDS, calendar_columns
 from shelfcast.functions.flags import promo_flag, promo_missing, promo_unreadable
 from shelfcast.functions.histogram import equal_width_histogram
-from shelfcast.functions.joins import fits_broadcast, lookup_join
 from shelfcast.functions.numbers import one_decimal_from_hundredths, safe_ratio
 
 __all__ = [
     "CALENDAR_FIELDS",
     "calendar_columns",
     "equal_width_histogram",
-    "fits_broadcast",
-    "lookup_join",
     "one_decimal_from_hundredths",
     "promo_flag",
     "promo_missing",

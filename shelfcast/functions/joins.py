@@ -1,39 +1,16 @@
-"""Join helpers that broadcast a lookup only when its size has been checked."""
+"""Join helpers for lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped to every task; larger ones are joined by a shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting one row past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    fact: DataFrame,
-    lookup: DataFrame,
-    on: list[str],
-    how: str = "left",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join a lookup to a fact table without moving the fact when the lookup is small.
-
-    The lookup is broadcast only after a bounded count proves it small; otherwise the plan is a
-    shuffle join on ``on`` that AQE may still convert or split at run time.
-    """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return fact.join(side, on=on, how=how)
-
 
 def calendar_join(fact: DataFrame, per_date: DataFrame, how: str = "left") -> DataFrame:
     """Join a lookup with at most one row per calendar date on ``date``, broadcasting it.
 
     Such a lookup is bounded by the number of days covered (under 40,000 for a century), not by
-    the data volume, so it is broadcast without counting it first.
+    the data volume. Other lookups are joined without a hint: Spark broadcasts them by their
+    measured size and splits skewed keys otherwise.
     """
     return fact.join(F.broadcast(per_date), on=["date"], how=how)

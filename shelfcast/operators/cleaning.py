@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.flags import promo_flag, promo_missing, promo_unreadable
-from shelfcast.functions.joins import lookup_join
 from shelfcast.functions.numbers import safe_ratio
 
 QUARANTINE_REASON = "unreadable onpromotion"
@@ -88,7 +87,7 @@ def sales_quality_report(feed: DataFrame, products: DataFrame, stores: DataFrame
     )
     known_items = products.select("item_nbr", F.lit(True).alias("known_item")).dropDuplicates(["item_nbr"])
     known_stores = stores.select("store_nbr", F.lit(True).alias("known_store")).dropDuplicates(["store_nbr"])
-    flagged = lookup_join(lookup_join(per_id, known_items, ["item_nbr"]), known_stores, ["store_nbr"])
+    flagged = per_id.join(known_items, "item_nbr", "left").join(known_stores, "store_nbr", "left")
     return flagged.agg(
         F.sum("copies").cast("bigint").alias("rows"),
         F.count("*").alias("distinct_ids"),

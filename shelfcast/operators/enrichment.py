@@ -1,8 +1,7 @@
 """Enrichment of clean sales with store, product, holiday, traffic and oil attributes.
 
-The fact table never moves for a lookup that is proven small: each lookup is broadcast after a
-bounded row count (see :func:`shelfcast.functions.joins.lookup_join`) and joined by a shuffle
-otherwise. The holiday and oil lookups are calendar-sized (one row per date) whatever the
+Stores, products and traffic are joined without hints, so Spark broadcasts them while their measured
+size allows and shuffles otherwise. The holiday and oil lookups are calendar-sized (one row per date) whatever the
 volume of sales, so their windows run on a few thousand rows, never on the fact.
 """
 
@@ -12,20 +11,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.joins import calendar_join, lookup_join
+from shelfcast.functions.joins import calendar_join
 
 CLEAN = schemas.CLEAN_SALES_COLUMNS
 
 
 def join_stores(clean: DataFrame, stores: DataFrame) -> DataFrame:
     """Left join store city, state, type and cluster on store_nbr; unknown stores give nulls."""
-    joined = lookup_join(clean, stores.select("store_nbr", "city", "state", "type", "cluster"), ["store_nbr"])
+    joined = clean.join(stores.select("store_nbr", "city", "state", "type", "cluster"), ["store_nbr"], "left")
     return joined.select(*clean.columns, "city", "state", "type", "cluster")
 
 
 def join_products(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Left join family and perishable on item_nbr; family is copied exactly as stored."""
-    joined = lookup_join(clean, products.select("item_nbr", "family", "perishable"), ["item_nbr"])
+    joined = clean.join(products.select("item_nbr", "family", "perishable"), ["item_nbr"], "left")
     return joined.select(*clean.columns, "family", "perishable")
 
 
@@ -65,7 +64,7 @@ def join_holidays(clean: DataFrame, holidays: DataFrame) -> DataFrame:
 
 def join_store_traffic(clean: DataFrame, traffic: DataFrame) -> DataFrame:
     """Left join the store's transactions for the day; 0 when the store day is missing."""
-    joined = lookup_join(clean, traffic.select("date", "store_nbr", "transactions"), ["date", "store_nbr"])
+    joined = clean.join(traffic.select("date", "store_nbr", "transactions"), ["date", "store_nbr"], "left")
     return joined.select(*clean.columns, F.coalesce(F.col("transactions"), F.lit(0)).cast("bigint").alias("transactions"))
 
 

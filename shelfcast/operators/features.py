@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.calendar import calendar_columns
-from shelfcast.functions.joins import fits_broadcast
 from shelfcast.session import work_root
 
 KEY = schemas.ROW_KEY
@@ -102,11 +101,10 @@ def attach_codes(
     df: DataFrame, codes: DataFrame, columns: list[str] = schemas.CATEGORICAL_COLUMNS
 ) -> DataFrame:
     """Add ``<column>_code`` for each column from a fitted dictionary; null or unseen values get -1."""
-    small = fits_broadcast(codes)
     out = df
     for c in columns:
         lookup = codes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("code").alias(f"{c}_code"))
-        out = out.join(F.broadcast(lookup) if small else lookup, on=[c], how="left")
+        out = out.join(lookup, on=[c], how="left")
     return out.select(
         *df.columns, *[F.coalesce(F.col(f"{c}_code"), F.lit(-1)).cast("int").alias(f"{c}_code") for c in columns]
     )

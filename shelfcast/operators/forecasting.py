@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.joins import lookup_join
 from shelfcast.operators.features import feature_array, select_features
 from shelfcast.operators.sampling import cap_training_rows
 from shelfcast.session import work_root
@@ -92,7 +91,7 @@ def baseline_predict(validation: DataFrame, fit: DataFrame) -> DataFrame:
     pairs = fit.where(F.col("store_nbr").isNotNull() & F.col("item_nbr").isNotNull()).select(
         *schemas.SERIES_KEY, F.col("mean_sales").alias("pair_mean")
     )
-    scored = lookup_join(validation.select(*KEY, F.col("unit_sales").alias("actual")), pairs, schemas.SERIES_KEY)
+    scored = validation.select(*KEY, F.col("unit_sales").alias("actual")).join(pairs, schemas.SERIES_KEY, "left")
     return scored.select(*KEY, "actual", F.coalesce(F.col("pair_mean"), fallback).alias("prediction"))
 
 
@@ -406,7 +405,7 @@ def forecast_error_by_family(predictions: DataFrame, families: DataFrame) -> Dat
 
     ``families`` maps item_nbr to family; items without a family form the null group.
     """
-    labelled = lookup_join(predictions.where(F.col("actual").isNotNull()), families.select("item_nbr", "family"), ["item_nbr"])
+    labelled = predictions.where(F.col("actual").isNotNull()).join(families.select("item_nbr", "family"), "item_nbr", "left")
     err = F.col("actual") - F.col("prediction")
     return labelled.groupBy("model", "family").agg(
         F.count("*").alias("rows"),

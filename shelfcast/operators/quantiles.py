@@ -9,8 +9,8 @@ middle order statistics are found by narrowing instead:
 2. one pass counts, per group, the rows below that band and inside it, which confirms that the
    middle ranks fall inside; a band still larger than ``band_rows`` is narrowed again the same
    way;
-3. the band rows alone (about ``4 / accuracy`` of each group) are ranked with a window per
-   group, and the middle values are picked.
+3. the band's rows are counted per distinct value, and running totals over those values find
+   the middle. Narrowing ends at a single value, so rows that tie at the middle never matter.
 
 The (group, value) projection is written to the checkpoint folder first, so the passes scan
 two columns instead of recomputing the input. Only one row of bounds per group reaches the
@@ -89,7 +89,7 @@ def exact_median(df: DataFrame, key: str, value: str, band_rows: int = BAND_ROWS
                     state[g][2], sizes[g] = under, inside
                 else:
                     state[g], sizes[g] = [None, None, 0], groups[g]
-        large = [g for g in groups if sizes[g] > band_rows]
+        large = [g for g in groups if sizes[g] > band_rows and (state[g][0] is None or state[g][0] < state[g][1])]
         if not large:
             break
         # Narrow bands that are still too large around the middle ranks' positions inside them.
@@ -101,16 +101,17 @@ def exact_median(df: DataFrame, key: str, value: str, band_rows: int = BAND_ROWS
             p2 = min(1.0, (k2 - below) / max(m - 1, 1) + 2 * margin)
             q = vals.where(_is(g) & _inside(lo, hi)).agg(F.percentile_approx("v", [p1, p2], accuracy)).first()[0]
             state[g] = [q[0], q[1], None]
-    band = _band(vals, state)
+    for g, s in state.items():
+        if s[2] is None:  # bounds that no pass has confirmed are not used
+            state[g] = [None, None, 0]
     meta = spark.createDataFrame(
         [(g, s[2], *_middle_ranks(groups[g])) for g, s in state.items()],
         vals.select("g").schema.add("below", "long").add("k1", "long").add("k2", "long"),
     )
-    ranked = band.join(F.broadcast(meta), "g").withColumn(
-        "rank", F.col("below") + F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1
+    # Tied rows are counted before the shuffle, so only distinct values are put in order.
+    counts = _band(vals, state).groupBy("g", "v").agg(F.count("*").alias("c")).join(F.broadcast(meta), "g")
+    upto = F.col("below") + F.sum("c").over(Window.partitionBy("g").orderBy("v"))
+    reached = lambda k: F.min(F.when(F.col("upto") > F.col(k), F.col("v")))
+    return (
+        counts.withColumn("upto", upto).groupBy("g").agg((reached("k1") + reached("k2")) / F.lit(2.0)).toDF(key, "median")
     )
-    picked = ranked.where((F.col("rank") == F.col("k1")) | (F.col("rank") == F.col("k2")))
-    return picked.groupBy("g").agg(
-        (F.max(F.when(F.col("rank") == F.col("k1"), F.col("v"))) + F.max(F.when(F.col("rank") == F.col("k2"), F.col("v"))))
-        / F.lit(2.0)
-    ).toDF(key, "median")

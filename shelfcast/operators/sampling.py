@@ -18,7 +18,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.joins import lookup_join
 
 _HASH = "_sample_hash"
 _SPAN = 2.0**64
@@ -56,7 +55,7 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
         return candidates.drop(_HASH)
     order = [F.col(_HASH).desc()] + [F.col(k).desc() for k in key]
     dropped = candidates.select(_HASH, *key).orderBy(*order).limit(surplus).select(*key)
-    return lookup_join(candidates, dropped, key, how="left_anti").drop(_HASH)
+    return candidates.join(dropped, key, "left_anti").drop(_HASH)
 
 
 def sample_sales(clean: DataFrame, n: int = 2_000_000, seed: int = 42) -> DataFrame:

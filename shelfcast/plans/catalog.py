@@ -140,14 +140,14 @@ def enriched_upsert(spark: SparkSession, folder: str, batches: int = 4) -> DataF
 
 def elasticity_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "elasticity_job")
-    table, _summary = stages.elasticity_job(inputs.enriched(spark, folder), os.path.join(out, stages.ELASTICITY))
+    table, _summary = stages.elasticity_job(inputs.segment_rows(spark, folder), os.path.join(out, stages.ELASTICITY))
     return table
 
 
 def pricing_job(spark: SparkSession, folder: str) -> DataFrame:
     out = run_folder(spark, "pricing_job")
     elasticity_path = os.path.join(out, stages.ELASTICITY)
-    stages.elasticity_job(inputs.enriched(spark, folder), elasticity_path)
+    stages.elasticity_job(inputs.segment_rows(spark, folder), elasticity_path)
     return stages.pricing_job(spark, elasticity_path, os.path.join(out, stages.RECOMMENDATIONS)).recommendations
 
 
@@ -170,23 +170,23 @@ def full_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.calendar_features(inputs.enriched(spark, folder))
+    return features.calendar_features(inputs.clean(spark, folder))
 
 
 def lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.lag_features(inputs.enriched(spark, folder))
+    return features.lag_features(inputs.clean(spark, folder))
 
 
 def rolling_means(spark: SparkSession, folder: str) -> DataFrame:
-    return features.rolling_means(inputs.enriched(spark, folder))
+    return features.rolling_means(inputs.clean(spark, folder))
 
 
 def rolling_std(spark: SparkSession, folder: str) -> DataFrame:
-    return features.rolling_std(inputs.enriched(spark, folder))
+    return features.rolling_std(inputs.clean(spark, folder))
 
 
 def recent_promo(spark: SparkSession, folder: str) -> DataFrame:
-    return features.recent_promo(inputs.enriched(spark, folder))
+    return features.recent_promo(inputs.clean(spark, folder))
 
 
 def encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,11 +211,11 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
-    return inputs.split_table(spark, folder).select(*KEY, "split")
+    return inputs.clean_split(spark, folder).select(*KEY, "split")
 
 
 def split_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.split_summary(inputs.split_table(spark, folder).select("date", "split"))
+    return forecasting.split_summary(inputs.clean_split(spark, folder).select("date", "split"))
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -227,11 +227,11 @@ def _validation(split: DataFrame) -> DataFrame:
 
 
 def baseline_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return forecasting.baseline_fit(_train(inputs.split_table(spark, folder)).select(*KEY, "unit_sales"))
+    return forecasting.baseline_fit(_train(inputs.clean_split(spark, folder)).select(*KEY, "unit_sales"))
 
 
 def baseline_predict(spark: SparkSession, folder: str) -> DataFrame:
-    split = inputs.model_split_table(spark, folder).select(*KEY, "unit_sales", "split")
+    split = inputs.clean_split(spark, folder).select(*KEY, "unit_sales", "split")
     return forecasting.baseline_predict(_validation(split), forecasting.baseline_fit(_train(split)))
 
 
@@ -261,7 +261,7 @@ def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cap_training_rows(spark: SparkSession, folder: str, cap: int = 500_000, seed: int = 42) -> DataFrame:
-    train = _train(inputs.model_split_table(spark, folder)).select(*KEY, "unit_sales")
+    train = _train(inputs.clean_split(spark, folder)).select(*KEY, "unit_sales")
     return sampling.cap_training_rows(train, cap, seed)
 
 
@@ -360,51 +360,51 @@ def elasticity_vs_uplift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dataset_profile(inputs.enriched(spark, folder))
+    return reports.dataset_profile(inputs.clean(spark, folder))
 
 
 def dataset_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dataset_profile_approx(inputs.enriched(spark, folder))
+    return reports.dataset_profile_approx(inputs.clean(spark, folder))
 
 
 def sales_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_histogram(inputs.enriched(spark, folder))
+    return reports.sales_histogram(inputs.clean(spark, folder))
 
 
 def log_sales_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.log_sales_histogram(inputs.enriched(spark, folder))
+    return reports.log_sales_histogram(inputs.clean(spark, folder))
 
 
 def sales_skewness(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sales_skewness(inputs.enriched(spark, folder))
+    return reports.sales_skewness(inputs.clean(spark, folder))
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_trend(inputs.enriched(spark, folder))
+    return reports.daily_trend(inputs.clean(spark, folder))
 
 
 def weekday_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.weekday_seasonality(inputs.enriched(spark, folder))
+    return reports.weekday_seasonality(inputs.clean(spark, folder))
 
 
 def month_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.month_seasonality(inputs.enriched(spark, folder))
+    return reports.month_seasonality(inputs.clean(spark, folder))
 
 
 def promo_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.promo_effect(inputs.enriched(spark, folder))
+    return reports.promo_effect(inputs.clean(spark, folder))
 
 
 def promo_effect_approx(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.promo_effect_approx(inputs.enriched(spark, folder))
+    return reports.promo_effect_approx(inputs.clean(spark, folder))
 
 
 def promo_lift(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.promo_lift(promo_effect(spark, folder))
+    return reports.promo_lift(reports.promo_effect_approx(inputs.clean(spark, folder)))
 
 
 def holiday_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.holiday_effect(inputs.enriched(spark, folder))
+    return reports.holiday_effect(join_holidays(spark, folder))
 
 
 def elasticity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,7 +435,7 @@ def promo_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.series_profile(inputs.enriched(spark, folder))
+    return reports.series_profile(inputs.clean(spark, folder))
 
 
 def forecast_error_by_family(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,4 +452,4 @@ def forecast_error_by_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_opening_effect(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_opening_effect(inputs.enriched(spark, folder))
+    return reports.store_opening_effect(inputs.clean(spark, folder))

@@ -17,8 +17,8 @@ from shelfcast.operators.features import build_feature_table, fit_category_codes
 from shelfcast.operators.forecasting import VAL_WEEKS, with_split
 from shelfcast.operators.pricing import pricing_recommendations
 from shelfcast.operators.promotions import daily_promo, segment_elasticity
-from shelfcast.session import work_root
-from shelfcast.sources.readers import RawTables, read_tables
+from shelfcast.session import run_folder
+from shelfcast.sources.readers import RawTables, read_products, read_sales_feed, read_stores, read_tables, table_path
 
 
 def tables(spark: SparkSession, folder: str) -> RawTables:
@@ -38,14 +38,25 @@ def enriched_from(t: RawTables) -> DataFrame:
     )
 
 
+def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales alone: all that jobs need which use no lookup."""
+    return clean_sales(read_sales_feed(spark, table_path(folder, "sales")))
+
+
+def clean_split(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) -> DataFrame:
+    """Clean sales with their side of the time split."""
+    feed = read_sales_feed(spark, table_path(folder, "sales"))
+    return with_split(clean_sales(feed), val_weeks, dates=readable_sales(feed).select("date"))
+
+
 def enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enriched_from(tables(spark, folder))
 
 
 def segment_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sales with family and cluster only: all the promotion jobs need."""
-    t = tables(spark, folder)
-    return enrich_for_segments(clean_sales(t.sales), t.stores, t.products)
+    stores = read_stores(spark, table_path(folder, "stores"))
+    return enrich_for_segments(clean(spark, folder), stores, read_products(spark, table_path(folder, "products")))
 
 
 def label_codes(t: RawTables) -> DataFrame:
@@ -83,14 +94,15 @@ def split_table(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) ->
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """``df`` written once to the checkpoint folder and read back.
+    """``df`` written once as Parquet in the shared work folder and read back.
 
     Model fitting reads its input several times (statistics, fit, scoring); reading a written
-    copy avoids recomputing the feature windows each time and cuts the lineage, so a lost
+    copy reads only the columns that a pass needs, avoids recomputing the feature windows each time and cuts the lineage, so a lost
     executor only re-reads files.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "model_input")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def model_split_table(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) -> DataFrame:

@@ -19,7 +19,7 @@ from shelfcast.operators.forecasting import compare_models, model_vs_baseline, t
 from shelfcast.operators.pricing import pricing_recommendations, pricing_summary, top_revenue_segments
 from shelfcast.operators.promotions import daily_promo, segment_elasticity
 from shelfcast.operators.reports import elasticity_summary, least_elastic_segments, most_elastic_segments
-from shelfcast.session import work_root
+from shelfcast.session import run_folder
 from shelfcast.sources.readers import TABLE_FILES, RawTables, read_tables, table_path
 from shelfcast.sources.storage import input_fingerprint, is_complete, read_table, write_complete_table, write_table
 
@@ -83,13 +83,14 @@ def cached_enriched(
 def feature_stage(enriched: DataFrame, val_weeks: int = 8) -> DataFrame:
     """Stage two and three: the feature table of a saved enriched table, with its split column.
 
-    The table is written to the checkpoint folder once, since the model stage reads it several
+    The table is written to the work folder once, since the model stage reads it several
     times.
     """
     codes = fit_category_codes(enriched)
     split = with_split(build_feature_table(enriched, codes), val_weeks)
-    work_root(enriched.sparkSession)
-    return split.checkpoint(eager=True)
+    path = run_folder(enriched.sparkSession, "model_input")
+    write_table(split, path)
+    return enriched.sparkSession.read.parquet(path)
 
 
 def model_stage(split_table: DataFrame, out_folder: str, cap: int = 500_000, seed: int = 42) -> DataFrame:

@@ -4,9 +4,10 @@ The table is stored partitioned by sales month. A merge takes the feed rows that
 the last recorded arrival time, cleans and enriches them, and rewrites only the months they
 touch: saved rows with the same (date, store_nbr, item_nbr) are replaced, others are kept. The
 merged months are first written to a staging folder (Spark cannot overwrite a table it is
-reading), then swapped in with dynamic partition overwrite. The new arrival time is recorded
-only after the swap, so a merge stopped at any point is simply run again: replacing rows by
-key with the same rows gives the same table.
+reading), and once that is complete it is noted as pending and swapped in with dynamic partition
+overwrite. The new arrival time is recorded only after the swap. A merge stopped before the note is
+simply run again; one stopped within the swap, when saved months may be missing, is completed from
+the staging folder first.
 
 The oil price is not carried: its as-of rule depends on which sales dates exist, which changes
 as late rows arrive.
@@ -34,6 +35,7 @@ def _paths(table_path: str) -> dict[str, str]:
         "table": base,
         "state": base + "_state",
         "staging": base + "_staging",
+        "pending": base + "_pending",
         "quarantine": base + "_quarantine",
     }
 
@@ -67,6 +69,12 @@ def merge_arrivals(
     """
     paths = _paths(table_path)
     since = last_merged_arrival(spark, table_path)
+    unfinished = read_table(spark, paths["pending"])
+    if unfinished is not None:
+        mark = unfinished.agg(F.max("merged_until")).first()[0]
+        if since is None or mark > since:  # a run stopped within its swap
+            _swap_in(spark, paths, feed if since is None else feed.where(F.col("ingested_at") > F.lit(since)), mark)
+            since = mark
     arrived = feed
     if since is not None:
         arrived = arrived.where(F.col("ingested_at") > F.lit(since))
@@ -76,11 +84,11 @@ def merge_arrivals(
     if newest is None:
         return since
     mark = until or newest
-    tag = mark.strftime("%Y%m%dT%H%M%S%f")
 
-    new_rows = enrich_sales(clean_sales(arrived), stores, products, holidays, traffic, None).withColumn(
-        PARTITION, F.date_format("date", "yyyy-MM")
-    )
+    new_rows = enrich_sales(clean_sales(arrived), stores, products, holidays, traffic, None)
+    if traffic is None:  # as for a store day without traffic
+        new_rows = new_rows.withColumn("transactions", F.lit(0).cast("bigint"))
+    new_rows = new_rows.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
     months = [r[0] for r in new_rows.select(PARTITION).distinct().collect()]
     saved = read_table(spark, paths["table"])
     if saved is not None and months:
@@ -90,26 +98,36 @@ def merge_arrivals(
         merged = kept.select(*UPSERT_COLUMNS, PARTITION).unionByName(new_rows.select(*UPSERT_COLUMNS, PARTITION))
     else:
         merged = new_rows.select(*UPSERT_COLUMNS, PARTITION)
-
-    staging = f"{paths['staging']}/merge={tag}"
-    merged.write.mode("overwrite").parquet(staging)
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").partitionBy(PARTITION).parquet(paths["table"])
-        (
-            quarantine_bad_sales(arrived)
-            .withColumn("merge", F.lit(tag))
-            .write.mode("overwrite")
-            .partitionBy("merge")
-            .parquet(paths["quarantine"])
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    spark.createDataFrame([(mark,)], "merged_until timestamp").write.mode("append").parquet(paths["state"])
+    merged.write.mode("overwrite").parquet(_staging(paths, mark))
+    _record(spark, paths["pending"], mark)
+    _swap_in(spark, paths, arrived, mark)
     return mark
 
 
+def _tag(mark: dt.datetime) -> str:
+    return mark.strftime("%Y%m%dT%H%M%S%f")
+
+
+def _staging(paths: dict[str, str], mark: dt.datetime) -> str:
+    return f"{paths['staging']}/merge={_tag(mark)}"
+
+
+def _record(spark: SparkSession, path: str, mark: dt.datetime) -> None:
+    spark.createDataFrame([(mark,)], "merged_until timestamp").write.mode("append").parquet(path)
+
+
+def _swap_in(spark: SparkSession, paths: dict[str, str], arrived: DataFrame, mark: dt.datetime) -> None:
+    """Put the staged months in place of the saved ones, then record the arrival time. May be repeated."""
+
+    def replace(rows: DataFrame, partition: str, path: str) -> None:
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+
+    replace(spark.read.parquet(_staging(paths, mark)), PARTITION, paths["table"])
+    bad = quarantine_bad_sales(arrived.where(F.col("ingested_at") <= F.lit(mark)))
+    replace(bad.withColumn("merge", F.lit(_tag(mark))), "merge", paths["quarantine"])
+    _record(spark, paths["state"], mark)
+
+
 def arrival_cuts(feed: DataFrame, batches: int) -> list[dt.datetime]:
     """Arrival times splitting the feed into ``batches`` parts of about equal size."""
     if batches <= 1:

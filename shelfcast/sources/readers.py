@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,15 @@ class MissingColumnsError(ValueError):
 
 def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "parquet":
-        return spark.read.parquet(path)
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND" or not path.endswith(".parquet"):
+                raise
+            try:  # the same table as CSV
+                return _load(spark, path.removesuffix(".parquet") + ".csv", "csv")
+            except AnalysisException:
+                raise error from None
     if fmt == "csv":
         # Every column is read as text and cast by name below.
         return spark.read.option("header", True).option("inferSchema", False).csv(path)
@@ -67,7 +75,16 @@ def normalize_sales_feed(raw: DataFrame) -> DataFrame:
     missing = [c for c in schemas.REQUIRED_SALES_COLUMNS if c not in raw.columns]
     if missing:
         raise MissingColumnsError(f"sales feed is missing required columns: {', '.join(missing)}")
-    return bind_by_name(raw, schemas.SALES_FEED, optional=("id", "ingested_at"))
+    if "id" not in raw.columns:
+        raw = raw.withColumn("id", row_id())
+    return bind_by_name(raw, schemas.SALES_FEED, optional=("ingested_at",))
+
+
+def row_id() -> Column:
+    """An id for feeds without one: sales day, store and item, which identify a row, in 16, 15 and 32 bits."""
+    day = F.unix_date(F.col("date").cast("date")).cast("bigint")
+    store, item = (F.col(c).cast("bigint") for c in ("store_nbr", "item_nbr"))
+    return F.shiftleft(day, 47).bitwiseOR(F.shiftleft(store, 32)).bitwiseOR(item)
 
 
 def read_stores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -135,7 +152,9 @@ def read_tables(
     def optional(name, reader):
         try:
             return reader(spark, table_path(folder, name, fmt), fmt)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":  # a broken table is no absent one
+                raise
             return None
 
     return RawTables(

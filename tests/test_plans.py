@@ -5,7 +5,7 @@ import contextlib
 import io
 import re
 
-from shelfcast.plans import inputs
+from shelfcast.plans import catalog, inputs
 
 
 def _formatted(df) -> str:
@@ -50,3 +50,9 @@ def test_single_partition_steps_never_carry_fact_rows(spark, sf0001):
         singles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[([^\]]*)\]\nArguments: SinglePartition", plan)
         assert singles, plan
         assert all("item_nbr" not in cols and "store_nbr" not in cols for cols in singles), singles
+
+
+def test_jobs_on_clean_sales_join_no_lookup(spark, sf0001):
+    for job in (catalog.month_seasonality, catalog.lag_features, catalog.baseline_fit):
+        plan = _formatted(job(spark, sf0001))
+        assert "products.parquet" not in plan and "stores.parquet" not in plan and "Join" not in plan

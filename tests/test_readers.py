@@ -1,6 +1,9 @@
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.plans import inputs
 from shelfcast.sources import readers
@@ -38,3 +41,21 @@ def test_optional_tables_may_be_absent(spark, sf0001):
     enriched = inputs.enriched_from(t)
     assert "transactions" not in enriched.columns and "oil_price" not in enriched.columns
     assert enriched.count() == inputs.enriched(spark, sf0001).count()
+
+
+def test_feed_without_ids_keeps_every_sale(spark, sf0001):
+    from shelfcast.operators.cleaning import clean_sales
+
+    feed = spark.read.parquet(f"{sf0001}/daily_sales.parquet")
+    with_id = clean_sales(readers.normalize_sales_feed(feed)).count()
+    assert clean_sales(readers.normalize_sales_feed(feed.drop("id"))).count() == with_id
+
+
+def test_broken_optional_table_is_an_error(spark, sf0001, tmp_path):
+    for name in readers.TABLE_FILES.values():
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    (tmp_path / "store_traffic.parquet").unlink()
+    assert readers.read_tables(spark, str(tmp_path)).traffic is None
+    (tmp_path / "store_traffic.parquet").mkdir()
+    with pytest.raises(AnalysisException):
+        readers.read_tables(spark, str(tmp_path))

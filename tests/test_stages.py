@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -123,3 +124,18 @@ def test_cached_enriched_rebuilds_when_an_input_changes(spark, sf0001):
     spark.createDataFrame(changed, spark.read.parquet(stores_path).schema).write.mode("overwrite").parquet(stores_path)
     rebuilt = stages.cached_enriched(spark, inputs_dir, saved)
     assert {r.cluster for r in rebuilt.where("cluster IS NOT NULL").select("cluster").distinct().collect()} == {1}
+
+
+def test_upsert_stopped_within_its_swap_is_completed(spark, sf0001):
+    t = readers.read_tables(spark, sf0001)
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "enriched")
+    cut = upsert.arrival_cuts(t.sales, 2)[0]
+    upsert.merge_arrivals(spark, table, t.sales, t.stores, t.products, t.holidays, None, until=cut)
+    upsert.merge_arrivals(spark, table, t.sales, t.stores, t.products, t.holidays, None)
+    expected = _rows(upsert.read_enriched_upsert(spark, table))
+    # What a stop between removing a month and putting the new one in place leaves behind.
+    shutil.rmtree(os.path.join(table, f"{upsert.PARTITION}=2017-03"))
+    state = spark.createDataFrame([(cut,)], "merged_until timestamp").collect()
+    spark.createDataFrame(state, "merged_until timestamp").write.mode("overwrite").parquet(table + "_state")
+    upsert.merge_arrivals(spark, table, t.sales, t.stores, t.products, t.holidays, None)
+    assert _rows(upsert.read_enriched_upsert(spark, table)) == expected
