@@ -24,12 +24,11 @@ def token_pieces(
     separator: int = 0,
     key: str = "doc_id",
     text: str = "text",
-    keep_ids: bool = False,
 ) -> DataFrame:
     """Tokenise whole texts, end each with the separator id and cut only those longer than capacity.
 
     Returns key, piece (from 0), start (the document's ids before it), length, ids_crc32 (of the ids
-    as little-endian unsigned 32-bit numbers) and, with ``keep_ids``, ids. A null or empty text is
+    as little-endian unsigned 32-bit numbers). A null or empty text is
     one piece that holds the separator alone.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
@@ -43,14 +42,12 @@ def token_pieces(
                 ids += end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
-                    row = (name, k, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if keep_ids else row)
-            names = [key, "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
-            result = pd.DataFrame(rows, columns=names)
+                    rows.append((name, k, at // 4, len(part) // 4, zlib.crc32(part)))
+            result = pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
             yield result.astype({key: batch["_key"].dtype}) if len(result) else result
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long"
     return with_workers(docs).select(F.col(key).alias("_key"), whole_text(text).alias("_text")).mapInPandas(pieces, schema)
 
 

@@ -10,7 +10,7 @@ from operator import add
 import numpy as np
 
 #: Once a worker knows the ids of so many words (about 170 bytes each), it keeps those of its latest texts.
-KNOWN_WORDS = 1_200_000
+KNOWN_WORDS = 900_000
 _JOINED_WORDS = 500
 _SYMBOLS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
