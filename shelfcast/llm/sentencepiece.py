@@ -30,6 +30,8 @@ UNIT = 1_000_000
 #: Penalty of a character that no piece covers, on top of the lowest score; it is written as bytes.
 UNKNOWN = 10 * UNIT
 KNOWN_CHUNKS = 300_000
+#: Ids that a worker gathers before it hands rows on.
+HELD_IDS = 500_000
 
 _CHUNKS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 Segmentation = tuple[int, tuple[int, ...]]
@@ -187,16 +189,20 @@ def nbest_segmentations(docs: DataFrame, model_file: str, n: int = 3, key: str =
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         worker = worker_lattice(pieces, single)
-        spelled = piece_bytes(worker)
+        spelled, columns = piece_bytes(worker), [key, "ids", "nbest", "decoded_crc32"]
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, body in zip(batch["_key"], batch["_text"]):
                 ids, best = worker.encode(body, n)
                 changes = [
                     {"score": s / UNIT, "changes": [{"at": a, "drop": d, "ids": list(x)} for a, d, x in c]} for s, c in best
                 ]
                 rows.append((name, ids, changes, zlib.crc32(decode(ids, spelled).encode("utf-8", "replace"))))
-            yield pd.DataFrame(rows, columns=[key, "ids", "nbest", "decoded_crc32"])
+                held += len(ids)
+                if held > HELD_IDS:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
 
     kind = docs.schema[key].dataType.simpleString()
     changes = "array<struct<score:double,changes:array<struct<at:int,drop:int,ids:array<int>>>>>"
