@@ -12,10 +12,11 @@ import heapq
 import math
 import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import product
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import cache, lru_cache
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,25 @@ SPACE = "▁"
 UNIT = 1_000_000
 #: Penalty of a character that no piece covers, on top of the lowest score; it is written as bytes.
 UNKNOWN = 10 * UNIT
-KNOWN_CHUNKS = 300_000
+#: Texts of about so many characters are encoded together.
+GROUP_CHARACTERS = 4_000_000
+#: So many chunks are segmented at once, and longer ones (up to 255 would do) on their own.
+BLOCK_CHUNKS, LONG_CHUNK = 3_000, 100
 #: Ids that a worker gathers before it hands rows on.
 HELD_IDS = 500_000
 
 _CHUNKS = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
+FAR = 1 << 60
+_NO_CHARACTER = 0x1FFFFF
 Segmentation = tuple[int, tuple[int, ...]]
+Choice = tuple[int, list[tuple[int, int, tuple[int, ...]]]]
+
+
+def text_chunks(text: str) -> list[str]:
+    """The parts of a text that no piece crosses; without runs of spaces, plain splitting finds them faster."""
+    if SPACE * 2 in text or "\0" in text:
+        return _CHUNKS.findall(text)
+    return list(filter(None, text.replace("\n", "\0\n\0").replace(SPACE, "\0" + SPACE).split("\0")))
 
 
 @dataclass
@@ -43,13 +57,16 @@ class Lattice:
 
     pieces: dict[str, tuple[int, int]]  # id, score
     bytes: list[int]
-    known: dict[str, tuple[int, int, bytes]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         self.table: dict[str, tuple[int, int] | None] = {p[:k]: None for p in self.pieces for k in range(1, len(p))}
         self.table.update(self.pieces)
         self.unknown = min(s for _, s in self.pieces.values()) - UNKNOWN
         self.crossing = any(re.search(f"[^{SPACE}]{SPACE}|\n.|.\n", p, re.DOTALL) for p in self.pieces)
+        number = {"": 0} | {p: k for k, p in enumerate(self.table, 1)}
+        steps = sorted((number[p[:-1]] << 21 | ord(p[-1]), k) for p, k in number.items() if p)
+        self._steps, self._next = np.array([*steps, (FAR, 0)], np.int64).T.copy()
+        self._id, self._score = np.array([(-1, 0), *(p or (-1, 0) for p in self.table.values())], np.int64).T.copy()
 
     def edges(self, text: str) -> list[tuple[int, int, int, tuple[int, ...]]]:
         """(start, end, score, ids) of all pieces in the text, by start."""
@@ -70,7 +87,7 @@ class Lattice:
     @staticmethod
     def forward(edges: list[tuple[int, int, int, tuple[int, ...]]], length: int) -> list[int]:
         """The best score from the start to each place."""
-        best = [0, *[-(1 << 60)] * length]
+        best = [0, *[-FAR] * length]
         for i, j, s, _ in edges:
             if best[i] + s > best[j]:
                 best[j] = best[i] + s
@@ -93,51 +110,142 @@ class Lattice:
                 heapq.heappush(agenda, (-(forward[i] + s + behind), (*path, ids), i, behind + s))
         return found
 
-    def best(self, text: str) -> tuple[int, int, bytes]:
+    def best(self, text: str) -> tuple[int, int, list[int]]:
         """Score of the best segmentation, what the second best lacks to it, and the best ids.
 
         The second best has a piece that the best has not, so it is the best path through such a piece.
         """
-        if (known := self.known.get(text)) is not None:
-            return known
         edges, length = self.edges(text), len(text)
-        forward, rest = self.forward(edges, length), [*[-(1 << 60)] * length, 0]
+        forward, rest = self.forward(edges, length), [*[-FAR] * length, 0]
         for i, j, s, _ in reversed(edges):
             if rest[j] + s > rest[i]:
                 rest[i] = rest[j] + s
-        total, at, ids, second = forward[-1], length, [], -(1 << 60)
+        total, at, ids, second = forward[-1], length, [], -FAR
         for i, j, s, own in reversed(edges):
             if j == at and forward[i] + s == forward[j]:
                 ids.append(own)
                 at = i
             elif forward[i] + s + rest[j] > second:
                 second = forward[i] + s + rest[j]
-        if len(self.known) >= KNOWN_CHUNKS:
-            self.known.clear()
-        known = total, total - second, np.array([x for own in reversed(ids) for x in own], "<i4").tobytes()
-        self.known[text] = known
-        return known
+        return total, total - second, [x for own in reversed(ids) for x in own]
+
+    def best_of_many(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """What ``best`` finds for each chunk (none empty), all at once: scores, lacks, numbers of ids and all ids in a row.
 
-    def encode(self, text: str, n: int) -> tuple[np.ndarray, list[tuple[int, list[tuple[int, int, tuple[int, ...]]]]]]:
-        """Best ids of a whole text, and the n best as (score, changes to the best ids).
+        The chunks' lattices lie side by side in one array of places, and each step extends the paths
+        of all chunks from their k-th character.
+        """
+        sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+        code = np.frombuffer("\n".join([*chunks, ""]).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        last = np.cumsum(sizes + 1) - 1
+        code[last] = _NO_CHARACTER
+        chunk = np.repeat(np.arange(len(chunks)), sizes + 1)
+        offset = np.arange(len(code)) - (last - sizes)[chunk]
+
+        start, length, piece = self._found(code)
+        order = np.argsort(offset[start].astype(np.uint8), kind="stable")
+        start, end, piece = start[order], (start + length)[order], piece[order]
+        score = np.where(piece < 0, self.unknown, self._score[piece])
+        bounds = np.searchsorted(offset[start], np.arange(sizes.max() + 1))
+        steps = [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
+
+        forward, back, rest = np.full(len(code), -FAR), np.zeros(len(code), np.int64), np.full(len(code), -FAR)
+        forward[last - sizes], rest[last] = 0, 0
+        for step in steps:  # ends differ within a step
+            total, to = forward[start[step]] + score[step], end[step]
+            better = np.flatnonzero(total >= forward[to])
+            forward[to[better]], back[to[better]] = total[better], better + step.start
+        for step in reversed(steps):
+            np.maximum.at(rest, start[step], rest[end[step]] + score[step])
+
+        taken, at = np.zeros(len(start), bool), last
+        while at.size:
+            taken[back[at]] = True
+            at = start[back[at]]
+            at = at[offset[at] > 0]
+        second = np.full(len(chunks), -FAR)
+        other = np.flatnonzero(~taken)
+        np.maximum.at(second, chunk[start[other]], (forward[start] + score + rest[end])[other])
+
+        path = np.flatnonzero(taken)
+        path = path[np.argsort(start[path])]
+        single, number = piece[path] < 0, np.ones(len(path), np.int64)
+        spelled = [chr(c).encode("utf-8", "replace") for c in code[start[path[single]]].tolist()]
+        number[single] = [len(b) for b in spelled]
+        ids = np.repeat(self._id[piece[path]], number)
+        ids[np.repeat(single, number)] = np.array(self.bytes)[np.frombuffer(b"".join(spelled), np.uint8)]
+        counts = np.bincount(chunk[start[path]], number, len(chunks)).astype(np.int64)
+        return forward[last], forward[last] - second, counts, ids
+
+    def _found(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, length, prefix number or -1 for an unknown character) of all pieces in the characters."""
+        at = np.flatnonzero(code != _NO_CHARACTER)
+        prefix, length, found = np.zeros(len(at), np.int64), 0, []
+        uncovered = code != _NO_CHARACTER
+        while at.size:
+            step = prefix << 21 | code[at + length]
+            place = np.searchsorted(self._steps, step)
+            known = self._steps[place] == step
+            at, prefix, length = at[known], self._next[place[known]], length + 1
+            whole = self._id[prefix] >= 0
+            found.append((at[whole], np.full(whole.sum(), length), prefix[whole]))
+            if length == 1:
+                uncovered[at[whole]] = False
+        single = np.flatnonzero(uncovered)
+        found.append((single, np.ones(len(single), np.int64), np.full(len(single), -1)))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def encode(self, texts: Iterable[str], n: int) -> Iterator[tuple[np.ndarray, list[Choice]]]:
+        """Best ids of each whole text, and the n best as (score, changes to the best ids).
 
         A change (at, drop, ids) puts ids in place of so many of the best ones. One of the n best
-        never changes other chunks than the n - 1 whose second choice costs least.
+        never changes other chunks than the n - 1 whose second choice costs least. Texts are taken
+        in groups, and each distinct chunk of a group is segmented once.
         """
-        text = SPACE + text.replace(" ", SPACE) if text else ""
-        chunks = [text] * bool(text) if self.crossing else _CHUNKS.findall(text)
-        best = [self.best(c) for c in chunks]
-        ids = np.frombuffer(b"".join([b[2] for b in best]), "<i4")
-        total = sum(b[0] for b in best)
-        soft = sorted(heapq.nsmallest(n - 1, range(len(chunks)), key=lambda i: (best[i][1], i)))
-        starts = np.cumsum([0, *(len(b[2]) // 4 for b in best)])
-        choices = []
-        for i in soft:
-            first, *others = self.nbest(chunks[i], n)
-            drop = len(best[i][2]) // 4
-            choices.append([(0, None), *((s - first[0], (int(starts[i]), drop, x)) for s, x in others)])
-        combined = sorted(((sum(c[0] for c in combo), k, combo) for k, combo in enumerate(product(*choices))), key=lambda c: (-c[0], c[1]))
-        return ids, [(total + lost, [c[1] for c in combo if c[1]]) for lost, _, combo in combined[:n]]
+        group, size = [], 0
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size > GROUP_CHARACTERS:
+                yield from self._encode_group(group, n)
+                group, size = [], 0
+        yield from self._encode_group(group, n)
+
+    def _encode_group(self, texts: list[str], n: int) -> Iterator[tuple[np.ndarray, list[Choice]]]:
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        rows = []
+        for text in texts:
+            text = SPACE + text.replace(" ", SPACE) if text else ""
+            chunks = [text] * bool(text) if self.crossing else text_chunks(text)
+            rows.append(np.fromiter(map(numbers.__getitem__, chunks), np.int32, len(chunks)))
+        chunks = list(numbers)
+        score, lack, length, start = np.zeros((4, len(chunks)), np.int64)
+        held, parts = 0, []
+        long = [k for k, c in enumerate(chunks) if len(c) > LONG_CHUNK]
+        short = np.setdiff1d(np.arange(len(chunks)), long)
+        for part in (short[a : a + BLOCK_CHUNKS] for a in range(0, len(short), BLOCK_CHUNKS)):
+            score[part], lack[part], length[part], ids = self.best_of_many([chunks[k] for k in part])
+            start[part] = held + np.cumsum(length[part]) - length[part]
+            parts.append(ids)
+            held += len(ids)
+        for k in long:
+            score[k], lack[k], ids = self.best(chunks[k])
+            start[k], length[k] = held, len(ids)
+            parts.append(np.array(ids))
+            held += len(ids)
+        known = np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int32)
+        nbest = cache(lambda k: self.nbest(chunks[k], n))
+        for row in rows:
+            sizes = length[row]
+            before = np.cumsum(sizes) - sizes
+            ids = known[runs(start[row], sizes)]
+            total, choices = int(score[row].sum()), []
+            for i in np.argsort(lack[row], kind="stable")[: n - 1].tolist():
+                first, *others = nbest(int(row[i]))
+                place = int(before[i]), int(sizes[i])
+                choices.append([(0, None), *((s - first[0], (*place, x)) for s, x in others)])
+            combined = sorted(((sum(c[0] for c in combo), k, combo) for k, combo in enumerate(product(*choices))), key=lambda c: (-c[0], c[1]))
+            yield ids, [(total + lost, [c[1] for c in combo if c[1]]) for lost, _, combo in combined[:n]]
 
 
 def read_lattice(model_file: str) -> Lattice:
@@ -162,19 +270,28 @@ def read_lattice(model_file: str) -> Lattice:
 
 @lru_cache(maxsize=2)
 def worker_lattice(pieces: tuple[tuple[str, tuple[int, int]], ...], single: tuple[int, ...]) -> Lattice:
-    """One lattice a worker process, so that its known chunks serve later tasks too."""
+    """One lattice a worker process, since it takes a while to build."""
     return Lattice(dict(pieces), list(single))
 
 
-def piece_bytes(lattice: Lattice) -> dict[int, bytes]:
-    """What each id stands for in a decoded text."""
+def piece_bytes(lattice: Lattice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What each id stands for in a decoded text: all bytes in a row, and each id's start and length there."""
     spelled = {i: p.replace(SPACE, " ").encode() for p, (i, _) in lattice.pieces.items()}
-    return spelled | {i: bytes([b]) for b, i in enumerate(lattice.bytes)}
+    spelled |= {i: bytes([b]) for b, i in enumerate(lattice.bytes)}
+    rows = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+    length = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.frombuffer(b"".join(rows), np.uint8), np.cumsum(length) - length, length
+
+
+def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places of many runs, one after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
-def decode(ids: np.ndarray, spelled: dict[int, bytes]) -> str:
+def decode(ids: np.ndarray, spelled: tuple[np.ndarray, np.ndarray, np.ndarray]) -> str:
     """The text of ids, without the space that the encoder put in front."""
-    return b"".join(map(spelled.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+    data, start, length = spelled
+    return data[runs(start[ids], length[ids])].tobytes().decode("utf-8", "replace")[1:]
 
 
 def nbest_segmentations(docs: DataFrame, model_file: str, n: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,8 +309,7 @@ def nbest_segmentations(docs: DataFrame, model_file: str, n: int = 3, key: str =
         spelled, columns = piece_bytes(worker), [key, "ids", "nbest", "decoded_crc32"]
         for batch in batches:
             rows, held = [], 0
-            for name, body in zip(batch["_key"], batch["_text"]):
-                ids, best = worker.encode(body, n)
+            for name, (ids, best) in zip(batch["_key"], worker.encode(batch["_text"], n)):
                 changes = [
                     {"score": s / UNIT, "changes": [{"at": a, "drop": d, "ids": list(x)} for a, d, x in c]} for s, c in best
                 ]
