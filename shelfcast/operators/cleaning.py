@@ -76,13 +76,18 @@ def sales_quality_report(feed: DataFrame, products: DataFrame, stores: DataFrame
     rows, distinct_ids, repeated_rows and the date range cover the feed as delivered; the other
     counts are over distinct ids.
     """
-    per_id = feed.groupBy("id").agg(
+    # Flags instead of text keep the grouping a hash aggregate, without sorting the feed.
+    flags = feed.withColumns(
+        {"missing": promo_missing(F.col("onpromotion")), "unreadable": promo_unreadable(F.col("onpromotion"))}
+    )
+    per_id = flags.groupBy("id").agg(
         F.count("*").alias("copies"),
         F.first("date").alias("date"),
         F.first("store_nbr").alias("store_nbr"),
         F.first("item_nbr").alias("item_nbr"),
         F.first("unit_sales").alias("unit_sales"),
-        F.first("onpromotion").alias("onpromotion"),
+        F.first("missing").alias("missing"),
+        F.first("unreadable").alias("unreadable"),
         F.first("ingested_at").alias("ingested_at"),
     )
     known_items = products.select("item_nbr", F.lit(True).alias("known_item")).dropDuplicates(["item_nbr"])
@@ -94,8 +99,8 @@ def sales_quality_report(feed: DataFrame, products: DataFrame, stores: DataFrame
         (F.sum("copies") - F.count("*")).cast("bigint").alias("repeated_rows"),
         F.count_if(F.col("unit_sales") < 0).alias("negative_sales"),
         F.count_if(F.col("unit_sales").isNull()).alias("null_sales"),
-        F.count_if(promo_missing(F.col("onpromotion"))).alias("missing_promo"),
-        F.count_if(promo_unreadable(F.col("onpromotion"))).alias("unreadable_promo"),
+        F.count_if("missing").alias("missing_promo"),
+        F.count_if("unreadable").alias("unreadable_promo"),
         F.count_if(F.col("known_item").isNull()).alias("unknown_items"),
         F.count_if(F.col("known_store").isNull()).alias("unknown_stores"),
         F.count_if(delay_days(F.col("date"), F.col("ingested_at")) >= LATE_AFTER_DAYS).alias("late_rows"),

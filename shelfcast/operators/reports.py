@@ -228,6 +228,16 @@ def promo_calendar(daily: DataFrame) -> DataFrame:
     )
 
 
+def promo_overlap(daily: DataFrame) -> DataFrame:
+    """Per date and family: clusters with a segment row, and how many of them promote.
+
+    Where many clusters promote at once, their estimated responses rest on the same days.
+    """
+    return daily.groupBy("date", "family").agg(
+        F.count("*").alias("clusters"), F.count_if(F.col("promo_rate") > 0).alias("promo_clusters")
+    )
+
+
 def series_profile(enriched: DataFrame) -> DataFrame:
     """Per store-item series: rows, first and last date, mean non-null sales and promoted share.
 

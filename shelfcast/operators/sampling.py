@@ -4,7 +4,7 @@ Every row gets a 64-bit hash of its key and the seed; the sample is the ``n`` ro
 smallest hashes. That is a uniform draw without replacement that any run reproduces. Finding
 those rows never sorts the data or funnels it through one task:
 
-1. count the rows (done when there are at most ``n``);
+1. count the keys (done when there are at most ``n``);
 2. keep rows whose hash is below a threshold set a few standard deviations above the expected
    ``n``-th hash, and count them;
 3. drop the surplus, the handful of candidates with the largest hashes (about
@@ -28,12 +28,15 @@ def _hash_column(seed: int, key: list[str]):
 
 
 def exact_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
-    """Exactly ``min(n, rows)`` distinct rows of ``df`` (unique on ``key``), uniform and seeded."""
+    """Exactly ``min(n, keys)`` rows of ``df``, one a key, uniform and seeded.
+
+    Copies of a row share their key and so their hash: they are removed from the candidates alone.
+    """
     if n < 0:
         raise ValueError("sample size must be non-negative")
-    total = df.count()
+    total = df.select(*key).distinct().count()
     if total <= n:
-        return df
+        return df.dropDuplicates(key)
     if n == 0:
         return df.limit(0)
     hashed = df.withColumn(_HASH, _hash_column(seed, key))
@@ -42,10 +45,10 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
         p = n / total
         q = min(1.0, p + sigmas * math.sqrt(p * (1.0 - p) / total) + 1.0 / total)
         if q >= 1.0:
-            candidates = hashed
+            candidates = hashed.dropDuplicates(key)
         else:
             threshold = int(-(2**63) + q * _SPAN)
-            candidates = hashed.where(F.col(_HASH) < F.lit(threshold))
+            candidates = hashed.where(F.col(_HASH) < F.lit(threshold)).dropDuplicates(key)
         found = candidates.count()
         if found >= n:
             break
@@ -58,9 +61,9 @@ def exact_sample(df: DataFrame, n: int, seed: int, key: list[str]) -> DataFrame:
     return candidates.join(dropped, key, "left_anti").drop(_HASH)
 
 
-def sample_sales(clean: DataFrame, n: int = 2_000_000, seed: int = 42) -> DataFrame:
-    """A seeded uniform sample of exactly ``min(n, rows)`` clean sales rows, keyed by id."""
-    return exact_sample(clean, n, seed, ["id"])
+def sample_sales(sales: DataFrame, n: int = 2_000_000, seed: int = 42) -> DataFrame:
+    """A seeded uniform sample of exactly ``min(n, ids)`` typed sales rows; repeated deliveries of an id count once."""
+    return exact_sample(sales, n, seed, ["id"])
 
 
 def cap_training_rows(train: DataFrame, cap: int = 500_000, seed: int = 42) -> DataFrame:

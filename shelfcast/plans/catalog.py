@@ -71,7 +71,7 @@ def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_sales(spark: SparkSession, folder: str, n: int = 2_000_000, seed: int = 42) -> DataFrame:
-    return sampling.sample_sales(clean_sales(spark, folder), n, seed)
+    return sampling.sample_sales(cleaning.readable_sales(read_sales_feed(spark, folder)), n, seed)
 
 
 # --------------------------------------------------------------------------- enrichment
@@ -122,6 +122,13 @@ def load_and_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return stages.load_and_enrich(t, os.path.join(out, stages.ENRICHED), os.path.join(out, stages.QUARANTINE))
 
 
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage one for a folder of CSV files, one per table; returns the saved enriched rows."""
+    out = run_folder(spark, "load_csv_folder")
+    t = readers.read_tables(spark, folder, "csv")
+    return stages.load_and_enrich(t, os.path.join(out, stages.ENRICHED), os.path.join(out, stages.QUARANTINE))
+
+
 def cached_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the saved enriched table, then serves the same rows again from the saved copy."""
     saved = os.path.join(run_folder(spark, "cached_enriched"), stages.ENRICHED)
@@ -434,6 +441,10 @@ def promo_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return reports.promo_calendar(daily_promo(spark, folder))
 
 
+def promo_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.promo_overlap(daily_promo(spark, folder))
+
+
 def series_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.series_profile(inputs.clean(spark, folder))
 

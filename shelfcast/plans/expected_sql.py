@@ -489,6 +489,11 @@ EXPECTED_SQL: dict[str, str] = {
     ),
 }
 
+EXPECTED_SQL["promo_overlap"] = _with(
+    ",".join([_ENRICHED, _DAILY]),
+    """SELECT date, family, count(*) AS clusters, count(*) FILTER (WHERE promo_rate > 0) AS promo_clusters
+    FROM daily GROUP BY date, family""",
+)
 EXPECTED_SQL["promo_calendar"] = _with(
     ",".join([_ENRICHED, _DAILY]),
     """SELECT family, CAST(month(date) AS INTEGER) AS month, count(*) AS segment_days,

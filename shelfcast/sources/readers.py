@@ -21,7 +21,8 @@ class MissingColumnsError(ValueError):
     """Raised when a table lacks required columns; the message names each one."""
 
 
-def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+def _load(spark: SparkSession, path: str, fmt: str, line_breaks: bool = False) -> DataFrame:
+    """The table at ``path``. CSV text may hold line breaks only if asked for, as Spark cannot split such files."""
     if fmt == "parquet":
         try:
             return spark.read.parquet(path)
@@ -29,12 +30,15 @@ def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
             if error.getCondition() != "PATH_NOT_FOUND" or not path.endswith(".parquet"):
                 raise
             try:  # the same table as CSV
-                return _load(spark, path.removesuffix(".parquet") + ".csv", "csv")
-            except AnalysisException:
+                return _load(spark, path.removesuffix(".parquet") + ".csv", "csv", line_breaks)
+            except AnalysisException as other:
+                if other.getCondition() != "PATH_NOT_FOUND":
+                    raise
                 raise error from None
     if fmt == "csv":
-        # Every column is read as text and cast by name below.
-        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+        # Every column is read as text and cast by name below; empty text is null, quoted or not.
+        text = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=line_breaks)
+        return text.replace("", None)
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
@@ -89,7 +93,7 @@ def row_id() -> Column:
 
 def read_stores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the store lookup: store_nbr, city, state, type, cluster."""
-    return bind_by_name(_load(spark, path, fmt), schemas.STORES)
+    return bind_by_name(_load(spark, path, fmt, line_breaks=True), schemas.STORES)
 
 
 def read_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -104,7 +108,7 @@ def read_store_traffic(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def read_holidays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the event calendar with ``transferred`` as a boolean; dates may repeat."""
-    return bind_by_name(_load(spark, path, fmt), schemas.HOLIDAYS, optional=("locale_name", "description"))
+    return bind_by_name(_load(spark, path, fmt, line_breaks=True), schemas.HOLIDAYS, optional=("locale_name", "description"))
 
 
 def read_oil_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -56,3 +56,10 @@ def test_jobs_on_clean_sales_join_no_lookup(spark, sf0001):
     for job in (catalog.month_seasonality, catalog.lag_features, catalog.baseline_fit):
         plan = _formatted(job(spark, sf0001))
         assert "products.parquet" not in plan and "stores.parquet" not in plan and "Join" not in plan
+
+
+def test_quality_report_sorts_nothing_and_samples_filter_before_removing_copies(spark, sf0001):
+    assert "SortAggregate" not in _formatted(catalog.sales_quality_report(spark, sf0001))
+    plan = _formatted(catalog.sample_sales(spark, sf0001, n=500))
+    threshold = re.search(r"xxhash64\(42, id#\d+L, 42\) < ", plan)
+    assert threshold and threshold.start() < plan.index(") HashAggregate\nInput"), plan  # steps are listed from the scan up

@@ -59,3 +59,12 @@ def test_broken_optional_table_is_an_error(spark, sf0001, tmp_path):
     (tmp_path / "store_traffic.parquet").mkdir()
     with pytest.raises(AnalysisException):
         readers.read_tables(spark, str(tmp_path))
+
+
+def test_csv_text_keeps_quotes_line_breaks_and_spaces(spark, tmp_path):
+    (tmp_path / "holiday_events.csv").write_text(
+        'extra,type,date,locale,transferred,description,locale_name\n'
+        'x,Event,2016-04-16,National,False,"a ""quoted"", long\nline ",""\n'
+    )
+    row = readers.read_holidays(spark, str(tmp_path / "holiday_events.csv"), "csv").first()
+    assert row["description"] == 'a "quoted", long\nline ' and row["locale_name"] is None and row["transferred"] is False

@@ -41,3 +41,9 @@ def test_cap_training_rows(spark):
     capped = sampling.cap_training_rows(df, cap=n // 2, seed=42)
     keys = [(r.date, r.store_nbr, r.item_nbr) for r in capped.collect()]
     assert len(keys) == n // 2 == len(set(keys))
+
+
+def test_repeated_deliveries_count_once(spark):
+    df = _clean(spark, 900)
+    sample = sampling.sample_sales(df.unionByName(df).unionByName(df.where("id < 300")), 400, seed=3)
+    assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in sampling.sample_sales(df, 400, seed=3).collect())
