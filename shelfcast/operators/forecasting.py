@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -306,6 +306,28 @@ def forest_forecast(model_input: DataFrame, cap: int = 500_000, seed: int = 42)
     return score(fit_forest(model_input, cap, seed), _validation(model_input))
 
 
+def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2):
+    """Boosted regression trees on all training rows with a label, each tree fitted to the errors left so far."""
+    work_root(model_input.sparkSession)  # the learner checkpoints its running errors there
+    learner = GBTRegressor(
+        featuresCol="vec",
+        labelCol="label",
+        predictionCol="raw",
+        maxIter=num_trees,
+        maxDepth=max_depth,
+        stepSize=step,
+        minInstancesPerNode=20,
+        seed=seed,
+        maxMemoryInMB=1024,
+    )
+    return learner.fit(_vectors(_training(model_input)).select("vec", "label"))
+
+
+def boosted_forecast(model_input: DataFrame, **options: float) -> DataFrame:
+    """Validation rows scored by boosted trees, clipped at 0; see fit_boosted for the options."""
+    return score(fit_boosted(model_input, **options), _validation(model_input))
+
+
 def check_model_name(name: str) -> str:
     if name not in MODEL_NAMES:
         raise ValueError(f"unknown model {name!r}; choose one of {', '.join(MODEL_NAMES)}")

@@ -7,6 +7,8 @@ for itself with enough demand lift; a smaller one may earn more, which is the do
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from shelfcast.operators.promotions import (
     PROMO_CHANGE,
     SEGMENT,
     lift,
+    scenario_columns,
+    segment_elasticity,
 )
 
 MIN_DEMAND_LIFT = 1.05
@@ -147,3 +151,24 @@ def discount_distribution(recommendations: DataFrame) -> DataFrame:
 def elasticity_vs_uplift(recommendations: DataFrame) -> DataFrame:
     """Elasticity and projected revenue change of each promoted segment."""
     return recommendations.where("promote").select(*SEGMENT, "elasticity", "revenue_delta_pct")
+
+
+def promotion_backtest(daily: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Discounts chosen from the days up to ``cutoff``, and what they would have earned at the later promotion response.
+
+    ``daily`` is the daily segment demand. One row per segment eligible on the earlier days;
+    later_elasticity and later_revenue_delta_pct are null if it is not eligible on the later ones.
+    """
+    chosen = recommend_discount(segment_elasticity(daily.where(F.col("date") <= F.lit(cutoff))))
+    later = segment_elasticity(daily.where(F.col("date") > F.lit(cutoff)))
+    joined = chosen.join(later.select(*SEGMENT, F.col("elasticity").alias("later_elasticity")), SEGMENT, "left")
+    earned = scenario_columns(F.col("later_elasticity"), F.col("recommended_discount_pct") / F.lit(100.0))["revenue_delta_pct"]
+    return joined.select(
+        *SEGMENT,
+        "elasticity",
+        "promote",
+        "recommended_discount_pct",
+        "revenue_delta_pct",
+        "later_elasticity",
+        F.when(F.col("later_elasticity").isNull() | F.col("promote"), earned).otherwise(F.lit(0.0)).alias("later_revenue_delta_pct"),
+    )

@@ -14,7 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators import cleaning, enrichment, features, forecasting, pricing, promotions, reports, sampling
+from shelfcast.operators import (
+    cleaning,
+    enrichment,
+    features,
+    forecasting,
+    outlook,
+    pricing,
+    promotions,
+    reports,
+    sampling,
+    store_models,
+)
 from shelfcast.plans import inputs, stages, upsert
 from shelfcast.session import run_folder
 from shelfcast.sources import readers
@@ -267,6 +278,30 @@ def forest_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.forest_forecast(model_input)
 
 
+def boosted_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    model_input, _ = _model_input(spark, folder)
+    return forecasting.boosted_forecast(model_input)
+
+
+def store_demand_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation rows forecast by a model of their own store."""
+    model_input, names = _model_input(spark, folder)
+    return store_models.store_demand_models(model_input, len(names))
+
+
+def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of every store and item for the day after the latest sales, saved in a new run folder."""
+    forecast = outlook.forecast_by_promotion(inputs.next_day_table(spark, folder))
+    return inputs.materialized(forecast, "next_day_forecast")
+
+
+def walk_forward_validation(spark: SparkSession, folder: str, folds: int = 4, val_weeks: int = 8) -> DataFrame:
+    """Scores of the three forecasters on several successive periods."""
+    table = inputs.feature_table(spark, folder)
+    needed = dict.fromkeys([*KEY, schemas.TARGET, *features.select_features(table.columns)])
+    return outlook.walk_forward(inputs.materialized(table.select(*needed)), folds, val_weeks)
+
+
 def cap_training_rows(spark: SparkSession, folder: str, cap: int = 500_000, seed: int = 42) -> DataFrame:
     train = _train(inputs.clean_split(spark, folder)).select(*KEY, "unit_sales")
     return sampling.cap_training_rows(train, cap, seed)
@@ -347,6 +382,12 @@ def pricing_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path).orderBy("rank")
 
 
+def promotion_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Discounts chosen without the last eight weeks, judged by the promotion response in those weeks."""
+    cutoff = forecasting.split_cutoff(cleaning.readable_sales(read_sales_feed(spark, folder)))
+    return pricing.promotion_backtest(inputs.materialized(daily_promo(spark, folder), "daily_promo"), cutoff)
+
+
 def top_revenue_segments(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return pricing.top_revenue_segments(inputs.recommendations(spark, folder), k)
 

@@ -132,6 +132,21 @@ recommend AS (
 )"""
 
 
+# Elasticities of the days up to eight weeks before the latest sales, and of those after them.
+_LAST_TRAINING_DAY = "(SELECT max(date) FROM enriched) - INTERVAL 56 DAY"
+_BACKTEST = ",".join(
+    [
+        _DAILY.replace("daily AS", "all_days AS"),
+        f"later_days AS (SELECT * FROM all_days WHERE date > {_LAST_TRAINING_DAY})",
+        _ELASTICITY.replace("daily", "later_days").replace("elasticity AS (", "later_elasticity AS ("),
+        f"daily AS (SELECT * FROM all_days WHERE date <= {_LAST_TRAINING_DAY})",
+        _ELASTICITY,
+        _SCENARIOS,
+        _RECOMMEND,
+    ]
+)
+
+
 def _one_decimal(expr: str) -> str:
     # One decimal from whole hundredths, half away from zero, keeping a minus sign.
     h = f"CAST(round({expr}) AS BIGINT)"
@@ -393,6 +408,15 @@ EXPECTED_SQL: dict[str, str] = {
     "elasticity_job": _with(
         ",".join([_ENRICHED, _DAILY, _ELASTICITY]), "SELECT * FROM elasticity ORDER BY elasticity DESC, family, cluster"
     ),
+    "promotion_backtest": _with(
+        ",".join([_ENRICHED, _BACKTEST]),
+        """SELECT r.family, r.cluster, r.elasticity, r.promote, r.recommended_discount_pct, r.revenue_delta_pct,
+                  l.elasticity AS later_elasticity,
+                  CASE WHEN l.elasticity IS NULL THEN NULL WHEN NOT r.promote THEN 0.0
+                       ELSE round(((1 - r.recommended_discount_pct / 100) * exp(l.elasticity * 0.5) - 1) * 100, 2) END
+                      AS later_revenue_delta_pct
+           FROM recommend r LEFT JOIN later_elasticity l ON l.family = r.family AND l.cluster = r.cluster""",
+    ),
     "top_revenue_segments": _with(
         _PRICING,
         """SELECT CAST(row_number() OVER (ORDER BY revenue_delta_pct DESC, family, cluster) AS INTEGER) AS rank,

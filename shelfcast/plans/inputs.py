@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast import schemas
 from shelfcast.operators.cleaning import clean_sales, readable_sales
 from shelfcast.operators.enrichment import enrich_for_segments, enrich_sales
 from shelfcast.operators.features import build_feature_table, fit_category_codes
 from shelfcast.operators.forecasting import VAL_WEEKS, with_split
+from shelfcast.operators.outlook import add_next_day, split_off_last_day
 from shelfcast.operators.pricing import pricing_recommendations
 from shelfcast.operators.promotions import daily_promo, segment_elasticity
 from shelfcast.session import run_folder
@@ -93,14 +95,25 @@ def split_table(spark: SparkSession, folder: str, val_weeks: int = VAL_WEEKS) ->
     return split_table_from(tables(spark, folder), val_weeks)
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def next_day_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Features of all past sales (split 'train') and of the day after them ('validation'), saved.
+
+    Traffic and oil prices of a coming day are not known, so the table has neither.
+    """
+    t = read_tables(spark, folder)
+    sold = readable_sales(t.sales).select("date", *schemas.SERIES_KEY)
+    enriched_days = enrich_sales(add_next_day(clean_sales(t.sales), sold), t.stores, t.products, t.holidays)
+    return materialized(split_off_last_day(build_feature_table(enriched_days, label_codes(t)), sold))
+
+
+def materialized(df: DataFrame, name: str = "model_input") -> DataFrame:
     """``df`` written once as Parquet in the shared work folder and read back.
 
-    Model fitting reads its input several times (statistics, fit, scoring); reading a written
-    copy reads only the columns that a pass needs, avoids recomputing the feature windows each time and cuts the lineage, so a lost
-    executor only re-reads files.
+    Model fitting reads its input several times (statistics, fit, scoring). A written copy gives each
+    pass only the columns it needs, avoids computing the feature windows again and cuts the lineage,
+    so a lost executor only re-reads files.
     """
-    path = run_folder(df.sparkSession, "model_input")
+    path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
