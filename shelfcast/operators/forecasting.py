@@ -307,7 +307,10 @@ def forest_forecast(model_input: DataFrame, cap: int = 500_000, seed: int = 42)
 
 
 def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2):
-    """Boosted regression trees on all training rows with a label, each tree fitted to the errors left so far."""
+    """Boosted regression trees on all training rows with a label, each tree fitted to the errors left so far.
+
+    They learn log(1 + sales): on plain sales, one rare bulk order would shift every forecast of its leaf.
+    """
     work_root(model_input.sparkSession)  # the learner checkpoints its running errors there
     learner = GBTRegressor(
         featuresCol="vec",
@@ -320,12 +323,13 @@ def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max
         seed=seed,
         maxMemoryInMB=1024,
     )
-    return learner.fit(_vectors(_training(model_input)).select("vec", "label"))
+    return learner.fit(_vectors(_training(model_input)).select("vec", F.log1p(F.greatest("label", F.lit(0.0))).alias("label")))
 
 
 def boosted_forecast(model_input: DataFrame, **options: float) -> DataFrame:
     """Validation rows scored by boosted trees, clipped at 0; see fit_boosted for the options."""
-    return score(fit_boosted(model_input, **options), _validation(model_input))
+    logs = score(fit_boosted(model_input, **options), _validation(model_input))
+    return logs.withColumn("prediction", F.expm1("prediction"))
 
 
 def check_model_name(name: str) -> str:
