@@ -35,7 +35,11 @@ class Node:
 
 
 class Forest:
-    """Trees by group (label and dimension); leaves are numbered over all trees."""
+    """Trees by group (label and dimension); leaves are numbered over all trees.
+
+    A group without trees, as none of its vectors was sampled, is one leaf. All such groups share the
+    number after the last, so only group and number together name a leaf.
+    """
 
     def __init__(self, trees: int, leaf_rows: int, least_cosine: float, seed: int = 7) -> None:
         self.trees, self.leaf_rows, self.seed = trees, leaf_rows, seed
@@ -65,6 +69,8 @@ class Forest:
 
     def places(self, group: str, unit: np.ndarray) -> list[list[int]]:
         """The leaves of each unit vector, in ascending order."""
+        if group not in self.roots:
+            return [[self.leaves] for _ in range(len(unit))]
         found: list[list[int]] = [[] for _ in range(len(unit))]
         margin = 0.6 * self.distance / np.sqrt(max(unit.shape[1], 1))
 
@@ -79,7 +85,7 @@ class Forest:
             walk(node.low, rows[at <= node.cut + margin])
             walk(node.high, rows[at >= node.cut - margin])
 
-        for root in self.roots.get(group, ()):
+        for root in self.roots[group]:
             walk(root, np.arange(len(unit)))
         return found
 
@@ -160,17 +166,21 @@ def similar_vectors(
         for batch in batches:
             for name, part in batch.groupby("group"):
                 places = shared.value.places(name, unit_vectors(part["vector"]))
-                yield part.drop(columns="group").assign(leaves=places)
+                yield part.assign(leaves=places)
 
-    placed = distinct.mapInPandas(sort_in, "node long, copies long, vector array<float>, leaves array<int>")
-    placed = settled(placed.where(F.size("leaves") > 0))
-    sizes = placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    placed = settled(
+        distinct.select("group", "node", "copies", "vector").mapInPandas(
+            sort_in, "group string, node long, copies long, vector array<float>, leaves array<int>"
+        )
+    )
+    sizes = placed.select("group", F.explode("leaves").alias("leaf")).groupBy("group", "leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     cells = (
         placed.select("*", F.explode("leaves").alias("leaf"))
-        .join(F.broadcast(sizes), "leaf")  # one row a leaf
+        .join(F.broadcast(sizes.where("blocks > 1")), ["group", "leaf"], "left")  # one row a large leaf
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
         .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("node", "copies", "vector", "leaves", "leaf", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .select("group", "node", "copies", "vector", "leaves", "leaf", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -183,7 +193,7 @@ def similar_vectors(
         links = pd.DataFrame({"node": node[some], "links": gained[some]})
         return pd.concat([links.assign(other=links["node"]), pd.DataFrame({"node": a, "links": 0, "other": b})])
 
-    found = settled(cells.groupBy("leaf", "low", "high").applyInPandas(compare, "node long, links long, other long"))
+    found = settled(cells.groupBy("group", "leaf", "low", "high").applyInPandas(compare, "node long, links long, other long"))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     joined = connected_components(found.where("node <> other"), "node", "other")
     groups = distinct.join(counts, "node", "left").join(joined, "node", "left")
