@@ -22,38 +22,31 @@ from shelfcast.llm.runtime import settled, whole_text, with_workers
 
 #: Labelled texts that a model is fitted on at most.
 TRAINING_ROWS = 20_000
-#: Terms that the machine weighs: those whose presence tells the classes apart best.
-TERMS = 512
+#: Slots that terms are hashed into. Every term has one; more slots let fewer terms share theirs.
+SLOTS = 1 << 17
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def term_hashes(text: str) -> np.ndarray:
-    """Distinct 64-bit hashes of a text's words and of their first 4 and 5 letters, which inflected forms share."""
+def term_slots(text: str, slots: int) -> np.ndarray:
+    """Distinct slots of a text's words and of their first 4 and 5 letters, which inflected forms share."""
     words = set(_WORD.findall(text.lower()))
     terms = words | {w[:4] + "*" for w in words if len(w) > 3} | {w[:5] + "*" for w in words if len(w) > 4}
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)).view(np.int64))
+    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, terms), np.uint64, len(terms)) % np.uint64(slots)).astype(np.int32)
 
 
 @dataclass(frozen=True)
 class TermMachine:
-    terms: np.ndarray  # sorted hashes
     intercept: float
-    linear: np.ndarray
-    factors: np.ndarray  # one row a term
+    linear: np.ndarray  # one weight a slot
+    factors: np.ndarray  # one row a slot
 
     def score(self, text: str) -> float:
-        at = self.present(term_hashes(text))
-        pairs = ((self.factors[at].sum(axis=0) ** 2) - (self.factors[at] ** 2).sum(axis=0)).sum() / 2
+        at = term_slots(text, len(self.linear))
+        factors = self.factors[at]
+        pairs = ((factors.sum(axis=0) ** 2) - (factors**2).sum(axis=0)).sum() / 2
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.linear[at].sum() + pairs, -500, 500))))
 
-    def present(self, hashes: np.ndarray) -> np.ndarray:
-        """Places of the machine's terms that are among the hashes (sorted)."""
-        if not len(hashes):
-            return np.zeros(0, int)
-        at = np.minimum(np.searchsorted(hashes, self.terms), len(hashes) - 1)
-        return np.flatnonzero(hashes[at] == self.terms)
-
     def score_column(self, text: Column) -> Column:
         @F.pandas_udf("double")
         def toxicity(texts: pd.Series) -> pd.Series:
@@ -62,42 +55,53 @@ class TermMachine:
         return toxicity(text)
 
 
-def _telling_terms(rows: DataFrame, totals: dict[float, int], terms: int) -> np.ndarray:
-    """Hashes of the terms whose share of texts differs most between the classes, in standard errors."""
-    counts = rows.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+def _slot_scales(rows: DataFrame, totals: dict[float, int], slots: int) -> np.ndarray:
+    """How much each slot's presence counts, 0 to 1: more, the further its share of texts differs between the classes.
+
+    The many terms that differ by chance alone would otherwise let the machine learn its texts by
+    heart. Ten texts are added to a slot's own, so that a few texts prove little.
+    """
+    counts = rows.select("label", F.explode("slots").alias("slot")).groupBy("slot").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("all")
-    )
-    toxic, clean = F.col("toxic") / totals[1.0], (F.col("all") - F.col("toxic")) / totals[0.0]
-    error = F.sqrt(F.col("all") / sum(totals.values()) * (1 / totals[1.0] + 1 / totals[0.0]))
-    best = counts.where("all > 4").withColumn("apart", F.abs(toxic - clean) / error).orderBy(F.desc("apart"), "term").limit(terms)
-    return np.sort(np.array([r["term"] for r in best.select("term").collect()], np.int64))
+    ).toPandas()  # one row a slot
+    toxic, clean = counts["toxic"] / totals[1.0], (counts["all"] - counts["toxic"]) / totals[0.0]
+    variance = (counts["all"] + 10) / sum(totals.values()) * (1 / totals[1.0] + 1 / totals[0.0])
+    apart = (toxic - clean) ** 2 / variance
+    scales = np.zeros(slots)
+    scales[counts["slot"]] = apart / (apart + 100)
+    return scales
 
 
-def fit_machine(texts: DataFrame, terms: int = TERMS, factors: int = 4) -> TermMachine:
+def fit_machine(texts: DataFrame, slots: int = SLOTS, factors: int = 4) -> TermMachine:
     """Fit on rows of ``text`` and ``label`` (0 or 1); with fewer than two classes the score is constant."""
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def hashed(column: pd.Series) -> pd.Series:
-        return pd.Series([term_hashes(t) for t in column])
+        return pd.Series([term_slots(t, slots) for t in column])
 
-    rows = settled(with_workers(texts).select("label", hashed("text").alias("terms")))
+    rows = settled(with_workers(texts).select("label", hashed("text").alias("slots")))
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    none = np.zeros(0)
     if len(totals) < 2:
         odds = 7.0 * (2 * next(iter(totals)) - 1) if totals else 0.0
-        return TermMachine(none.astype(np.int64), odds, none, none.reshape(0, 1))
-    chosen = _telling_terms(rows, totals, terms)
-    machine = TermMachine(chosen, 0.0, none, none)
+        return TermMachine(odds, np.zeros(slots), np.zeros((slots, 1)))
+    scales = _slot_scales(rows, totals, slots)
+    used = np.flatnonzero(scales)  # the learner sees only these, as the others add nothing to a score
 
     @F.udf(VectorUDT())
-    def features(hashes: list[int]) -> object:
-        return Vectors.sparse(len(chosen), [(int(i), 1.0) for i in machine.present(np.array(hashes, np.int64))])
+    def features(present: list[int]) -> object:
+        known = np.array(present, int)
+        known = known[scales[known] > 0]
+        return Vectors.sparse(len(used), np.searchsorted(used, known), scales[known])
 
-    training = rows.select("label", features("terms").alias("features")).cache()
+    # Bounded by the sample; each part sends a gradient as long as the model in every step.
+    training = rows.select("label", features("slots").alias("features")).coalesce(4).cache()
     learner = FMClassifier(factorSize=factors, maxIter=150, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=7)
     fitted = learner.fit(training)
     training.unpersist()
-    return TermMachine(chosen, float(fitted.intercept), fitted.linear.toArray(), fitted.factors.toArray())
+    linear, pairs = np.zeros(slots), np.zeros((slots, factors))
+    linear[used] = fitted.linear.toArray() * scales[used]
+    pairs[used] = fitted.factors.toArray() * scales[used, None]
+    return TermMachine(float(fitted.intercept), linear, pairs)
 
 
 def fit_toxicity(
@@ -120,7 +124,7 @@ def toxicity_scores(
     """One row per document: key and score, the chance that it is toxic.
 
     The machine is fitted on at most ``training_rows`` of ``labels`` (key, label). Null texts count
-    as empty; a text without any telling term gets the score that the intercept gives.
+    as empty; a text without words gets the score that the intercept gives.
     """
     model = fit_toxicity(docs, labels, key, text, label, training_rows)
     return with_workers(docs).select(F.col(key), model.score_column(whole_text(text)).alias("score"))
