@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import embeddings, merkle, packing, quality, secrets, sentencepiece, sharding, simhash, toxicity
+from shelfcast.llm import (
+    centroids,
+    decontamination,
+    embeddings,
+    filter_audit,
+    merkle,
+    packing,
+    quality,
+    secrets,
+    sentencepiece,
+    sharding,
+    simhash,
+    toxicity,
+)
 from shelfcast.llm.runtime import id_checksum, read_table
 
 #: From these scores on a text counts as good, and as toxic.
@@ -84,3 +97,28 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Merkle fingerprint of every document, against an edited text and the next document."""
     return merkle.edited_fingerprints(read_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove per language, in every order in which they could run."""
+    audit = filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return audit.select("part", "filter_order", "step", *counts)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items these are."""
+    found = decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, out of eight."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=8, rounds=10)
