@@ -39,7 +39,7 @@ def fold_events(events: Iterable[tuple[str, str, str]]) -> list[tuple[str, str]]
     An edit or regeneration without an earlier message of its role starts one or does nothing.
     """
     messages: list[Message] = []
-    latest = lambda role: next((m for m in reversed(messages) if m.role == role), None)
+    latest = lambda role: next((k for k in reversed(range(len(messages))) if messages[k].role == role), None)
     for kind, role, text in events:
         if kind == "delta":
             if messages and messages[-1].streaming and messages[-1].role == role:
@@ -49,11 +49,11 @@ def fold_events(events: Iterable[tuple[str, str, str]]) -> list[tuple[str, str]]
         elif kind == "end":
             if messages:
                 messages[-1].streaming = False
-        elif kind == "edit" and (message := latest(role)):
-            message.parts, message.streaming = [text], False
+        elif kind == "edit" and (at := latest(role)) is not None:
+            messages[at] = Message(role, [text])
         elif kind == "regenerate":
-            if message := latest(role):
-                messages.remove(message)
+            if (at := latest(role)) is not None:
+                del messages[at]
         elif kind in ("message", "edit"):
             messages.append(Message(role, [text]))
         else:

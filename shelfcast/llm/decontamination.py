@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.runtime import settled, whole_text
+from shelfcast.llm.runtime import once, settled, whole_text
 
 #: So many window hashes (about 50 bytes each) are sent to every task; beyond, windows are shuffled to their hashes.
 BROADCAST_WINDOWS = 5_000_000
@@ -96,15 +96,19 @@ def contamination(
 def without_spans(text: Column, spans: Column) -> Column:
     """The text without the words of the spans and what follows each of these words up to the next."""
     gaps, words = F.split(text, _WORD, -1), F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
-    pieces = F.zip_with(words, F.slice(gaps, F.lit(2), F.size(words)), lambda word, gap: F.concat(word, gap))
+    follow = once(gaps, lambda gap: F.concat(F.array(F.element_at(gap, 1)), F.zip_with(words, F.slice(gap, F.lit(2), F.size(gap)), lambda word, after: F.concat(word, after))))
 
-    def kept(at: Column) -> Column:
-        """Pieces between the span before ``at`` and the one there."""
-        start = F.when(at == 0, F.lit(0)).otherwise(F.get(spans, at - 1)["last"] + 1)
-        stop = F.coalesce(F.get(spans, at)["first"], F.size(words))
-        return F.array_join(F.slice(pieces, start + 1, stop - start), "")
+    def kept(pieces: Column) -> Column:
+        """What stands between each two spans; piece 0 is what comes before the first word."""
 
-    return F.concat(gaps[0], F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), kept), ""))
+        def between(at: Column) -> Column:
+            start = F.when(at == 0, F.lit(0)).otherwise(F.get(spans, at - 1)["last"] + 2)
+            stop = F.coalesce(F.get(spans, at)["first"] + 1, F.size(pieces))
+            return F.array_join(F.slice(pieces, start + 1, stop - start), "")
+
+        return F.transform(F.sequence(F.lit(0), F.size(spans)), between)
+
+    return F.array_join(once(follow, kept), "")
 
 
 def decontaminated(docs: DataFrame, items: DataFrame, most: float = 0.5, width: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:

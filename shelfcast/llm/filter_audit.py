@@ -11,12 +11,10 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.runtime import settled, whole_text
+from shelfcast.llm.runtime import hot_keys, settled, whole_text
 
 #: The filter that texts fail which an earlier document already has.
 COPY = "E"
-#: Texts held by more than one in so many of all documents are spread over several tasks.
-HOT_SHARE = 2_000
 
 
 def text_failures(text: Column, words: Column) -> dict[str, Column]:
@@ -37,10 +35,7 @@ def later_copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     text is first reduced to its smallest id. The few texts that very many rows hold are dealt over several
     tasks, each with a copy of that text's entry.
     """
-    total = hashes.count()
-    hot = hashes.groupBy("hash").count().where(F.col("count") * HOT_SHARE > total)  # fewer than HOT_SHARE rows
-    hot = F.broadcast(hot.select("hash", F.ceil(F.col("count") * HOT_SHARE / total).cast("int").alias("shares")))
-    shares = F.coalesce("shares", F.lit(1))
+    hot, shares = F.broadcast(hot_keys(hashes, "hash")), F.coalesce("shares", F.lit(1))
     firsts = texts.groupBy("hash", "text").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     firsts = firsts.join(hot, "hash", "left").select("hash", "text", "first", F.explode(F.sequence(F.lit(1), shares)).alias("share"))
     dealt = texts.join(hot, "hash", "left").withColumn("share", F.pmod(F.xxhash64("id"), shares).cast("int") + 1).drop("shares")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.runtime import settled, whole_text
+from shelfcast.llm.runtime import hot_keys, join_dealt, once, settled, whole_text
 
+LENGTHS = "array<struct<gap:int,whole:int,part:int>>"
 SPANS = "array<struct<start:bigint,rank:int,kind:string,end:bigint>>"
 
 
@@ -43,29 +44,31 @@ RULES = (
 )
 
 
-def rule_spans(text: Column, rule: Rule, rank: int) -> Column:
-    """The rule's spans in code points, end exclusive.
-
-    What lies between the matches comes from splitting at the pattern, so each start is the summed
-    length of all gaps and matches before it.
-    """
+def match_lengths(text: Column, rule: Rule) -> Column:
+    """Of each match in turn: the characters since the match before (gap), its own (whole) and those of the deciding group (part)."""
     pattern = F.lit(rule.pattern)
     found = F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"),
         F.regexp_extract_all(text, pattern, F.lit(0)).alias("whole"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("part"),
     )
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    lengths = F.transform(found, lambda x: F.struct(*(F.length(x[n]).alias(n) for n in ("gap", "whole", "part"))))
+    return F.when(text.rlike(rule.pattern), lengths).otherwise(F.array().cast(LENGTHS))
 
-    def step(done: Column, x: Column) -> Column:
-        begin = done["at"] + F.length(x["gap"])
-        end = begin + F.coalesce(F.length(x["whole"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
-        kept = F.when(F.length(x["part"]) >= rule.least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.cast("long").alias("at"), kept.cast(SPANS).alias("spans"))
 
-    spans = F.aggregate(found, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(SPANS))
+def match_spans(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """(blob, rule, spans) from (blob, rule, lengths), in code points with exclusive ends; entries without spans are left out.
+
+    Each match is a row of its own and starts where the summed lengths before it end.
+    """
+    facts = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(r.name), F.struct(F.lit(i).alias("rank"), F.lit(r.kind).alias("kind"), F.lit(r.least).alias("least")))))
+    matches = found.where(F.size("lengths") > 0).select("blob", "rule", F.posexplode("lengths").alias("at", "own"))
+    whole = F.coalesce("own.whole", F.lit(0))
+    end = F.sum(F.col("own.gap") + whole).over(Window.partitionBy("blob", "rule").orderBy("at"))
+    matches = matches.select("blob", "rule", facts[F.col("rule")].alias("fact"), end.alias("end"), whole.alias("whole"), "own.part")
+    span = F.struct((F.col("end") - F.col("whole")).alias("start"), "fact.rank", "fact.kind", "end")
+    spans = F.sort_array(F.collect_list(span)).cast(SPANS).alias("spans")
+    return matches.where("part >= fact.least").groupBy("blob", "rule").agg(spans)
 
 
 def scan_ledger(
@@ -96,42 +99,51 @@ def scan_ledger(
         *(
             F.when(
                 F.array_contains("todo", r.name),
-                F.struct(F.lit(r.name).alias("rule"), rule_spans(F.col("body"), r, i).alias("spans")),
+                F.struct(F.lit(r.name).alias("rule"), match_lengths(F.col("body"), r).alias("lengths")),
             )
-            for i, r in enumerate(rules)
+            for r in rules
         )
     )
-    found = texts.select("blob", F.explode(F.array_compact(scans)).alias("s")).select("blob", "s.rule", "s.spans")
-    found = settled(found)
-    full = found if ledger is None else ledger.select("blob", "rule", "spans").unionByName(found)
-    hits = full.where(F.col("rule").isin([r.name for r in rules]) & (F.size("spans") > 0))
-    hits = hits.dropDuplicates(["blob", "rule"]).groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
-    joined = paths.join(hits, "blob", "left").select(
-        F.col("key").alias(key), "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")
-    )
-    return joined, full.dropDuplicates(["blob", "rule"])
+    found = settled(texts.select("blob", F.explode(F.array_compact(scans)).alias("s")).select("blob", "s.rule", "s.lengths"))
+    new = match_spans(found, rules)
+    none = F.array().cast(SPANS)
+    full = found.select("blob", "rule").join(new, ["blob", "rule"], "left").withColumn("spans", F.coalesce("spans", none))
+    if ledger is not None:
+        full = ledger.select("blob", "rule", "spans").unionByName(full)
+        new = new.unionByName(ledger.where(F.col("rule").isin([r.name for r in rules]) & (F.size("spans") > 0)).select("blob", "rule", "spans"))
+    hits = new.dropDuplicates(["blob", "rule"]).groupBy("blob").agg(F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    joined = join_dealt(paths, hits, "blob", hot_keys(paths, "blob"))
+    return joined.select(F.col("key").alias(key), "blob", F.coalesce("spans", none).alias("spans")), full.dropDuplicates(["blob", "rule"])
+
 
+def masked(text: Column, cuts: Column, mask: str = "[SECRET]") -> Column:
+    """The text with the mask in place of each cut (start, end); cuts are in order and don't overlap."""
 
-def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """The text with each span replaced by the mask; overlapping spans are replaced together."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    def parts(wide: Column) -> Column:
+        def between(k: Column) -> Column:
+            start = F.when(k == 0, F.lit(0)).otherwise(F.get(cuts, k - 1)["end"]) * 4
+            end = F.coalesce(F.get(cuts, k)["start"] * 4, F.octet_length(wide))
+            return F.decode(F.substring(wide, (start + 1).cast("int"), (end - start).cast("int")), "UTF-32")
 
-    def step(done: Column, span: Column) -> Column:
-        overlap = span["start"] < done["at"]
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        out = F.when(overlap, done["out"]).otherwise(F.concat(done["out"], gap, F.lit(mask)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+        return F.transform(F.sequence(F.lit(0), F.size(cuts)), between)
 
-    rest = lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.array_join(once(F.encode(text, "UTF-32"), parts), mask)  # four bytes a character: parts need no search
 
 
 def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """The same documents with every secret in ``text`` replaced; rows without secrets stay as they are."""
-    names = [F.col(c) for c in docs.columns]
+    """The same documents with every secret in ``text`` replaced; rows without secrets stay as they are.
+
+    Overlapping secrets are replaced together.
+    """
     paths, _ = scan_ledger(docs, text, key)
-    hits = paths.where(F.size("spans") > 0).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans")).dropDuplicates(["_blob"])
-    blob = F.unhex(F.sha2(whole_text(text), 256))
-    joined = docs.join(hits, blob == F.col("_blob"), "left")
-    spans = F.coalesce("_spans", F.array().cast(SPANS))
-    return joined.withColumn(text, masked(F.col(text), spans, mask)).select(names)
+    paths = settled(paths)
+    hits = paths.where(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", F.inline("spans"))
+    order = Window.partitionBy("blob").orderBy("start", "end")
+    reach = F.coalesce(F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    runs = hits.withColumn("new", F.col("start") >= reach).withColumn("run", F.count_if("new").over(order))
+    runs = runs.groupBy("blob", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    cuts = runs.groupBy(F.col("blob").alias("_blob")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
+    rows = docs.withColumn("_blob", F.unhex(F.sha2(whole_text(text), 256)))
+    joined = join_dealt(rows, cuts, "_blob", hot_keys(paths, "blob").withColumnRenamed("blob", "_blob"))
+    cut = F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(masked(F.col(text), F.col("_cuts"), mask))
+    return joined.withColumn(text, cut).select(*docs.columns)

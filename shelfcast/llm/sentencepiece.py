@@ -94,20 +94,31 @@ class Lattice:
         return best
 
     def nbest(self, text: str, n: int) -> list[Segmentation]:
-        """The n best segmentations (score, ids), best first; equal scores in order of their ids from the end."""
+        """The n best segmentations (score, ids), best first.
+
+        A state of the search links to the one it came from, and no place is left more than n times, since
+        more than n ways to the end can't all be among the best. So memory grows with the text's length alone.
+        """
         edges = self.edges(text)
         forward, ends = self.forward(edges, len(text)), [[] for _ in range(len(text) + 1)]
         for i, j, s, ids in edges:
             ends[j].append((i, s, ids))
-        agenda: list[tuple[int, tuple[tuple[int, ...], ...], int, int]] = [(-forward[-1], (), len(text), 0)]
+        left, order = [0] * (len(text) + 1), count()
+        agenda: list[tuple[int, int, int, int, tuple | None]] = [(-forward[-1], 0, len(text), 0, None)]
         found: list[Segmentation] = []
         while agenda and len(found) < n:
-            total, path, j, behind = heapq.heappop(agenda)
+            total, _, j, behind, path = heapq.heappop(agenda)
             if j == 0:
-                found.append((-total, tuple(x for ids in reversed(path) for x in ids)))
-                continue
-            for i, s, ids in ends[j]:
-                heapq.heappush(agenda, (-(forward[i] + s + behind), (*path, ids), i, behind + s))
+                whole = []
+                while path:
+                    whole += path[0]
+                    path = path[1]
+                found.append((-total, tuple(whole)))
+            elif left[j] < n:
+                left[j] += 1
+                for i, s, ids in ends[j]:
+                    if left[i] < n:
+                        heapq.heappush(agenda, (-(forward[i] + s + behind), -next(order), i, behind + s, (ids, path)))
         return found
 
     def best(self, text: str) -> tuple[int, int, list[int]]:
@@ -234,16 +245,21 @@ class Lattice:
             parts.append(np.array(ids))
             held += len(ids)
         known = np.concatenate([np.zeros(0, np.int64), *parts]).astype(np.int32)
-        nbest = cache(lambda k: self.nbest(chunks[k], n))
+
+        @cache
+        def others(k: int) -> list[tuple[int, tuple[int, ...]]]:
+            """What the next best segmentations of a chunk lack to the best, and their ids."""
+            best = tuple(known[start[k] : start[k] + length[k]].tolist())
+            return [(s - int(score[k]), ids) for s, ids in self.nbest(chunks[k], n) if ids != best][: n - 1]
+
         for row in rows:
             sizes = length[row]
             before = np.cumsum(sizes) - sizes
             ids = known[runs(start[row], sizes)]
             total, choices = int(score[row].sum()), []
             for i in np.argsort(lack[row], kind="stable")[: n - 1].tolist():
-                first, *others = nbest(int(row[i]))
                 place = int(before[i]), int(sizes[i])
-                choices.append([(0, None), *((s - first[0], (*place, x)) for s, x in others)])
+                choices.append([(0, None), *((lost, (*place, ids)) for lost, ids in others(int(row[i])))])
             combined = sorted(((sum(c[0] for c in combo), k, combo) for k, combo in enumerate(product(*choices))), key=lambda c: (-c[0], c[1]))
             yield ids, [(total + lost, [c[1] for c in combo if c[1]]) for lost, _, combo in combined[:n]]
 
@@ -295,7 +311,7 @@ def decode(ids: np.ndarray, spelled: tuple[np.ndarray, np.ndarray, np.ndarray])
 
 
 def nbest_segmentations(docs: DataFrame, model_file: str, n: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: key, ids (of the best segmentation), n_chars decoded and ``nbest``.
+    """One row per document: key, ids (of the best segmentation), ``nbest`` and ``decoded_crc32``.
 
     ``nbest`` lists score (natural logarithm) and changes of each of the n best segmentations, best
     first. A change (at, drop, ids) replaces ``drop`` of the best ids from ``at`` on. Texts are whole;
