@@ -15,6 +15,8 @@ from shelfcast.llm.tokens import word_encoder
 
 #: Pieces packed together by one task. A group leaves a few unfilled sequences, far under 0.1 % of its own.
 GROUP_PIECES = 100_000
+#: Token ids that a worker gathers before it hands pieces on.
+HELD_BYTES = 4_000_000
 
 
 def token_pieces(
@@ -24,30 +26,40 @@ def token_pieces(
     separator: int = 0,
     key: str = "doc_id",
     text: str = "text",
+    with_ids: bool = False,
 ) -> DataFrame:
     """Tokenise whole texts, end each with the separator id and cut only those longer than capacity.
 
     Returns key, piece (from 0), start (the document's ids before it), length, ids_crc32 (of the ids
-    as little-endian unsigned 32-bit numbers). A null or empty text is
-    one piece that holds the separator alone.
+    as little-endian unsigned 32-bit numbers), and with_ids these numbers as ``ids``. A null or empty
+    text is one piece that holds the separator alone.
     """
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = file.read()
     end, width = np.array([separator], "<u4").tobytes(), 4 * capacity
 
+    columns = [key, "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
+
+    def frame(rows: list[tuple], kind: np.dtype) -> pd.DataFrame:
+        result = pd.DataFrame(rows, columns=columns)
+        return result.astype({key: kind}) if len(result) else result
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for name, ids in zip(batch["_key"], word_encoder(vocabulary).encode(batch["_text"])):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
-                    rows.append((name, k, at // 4, len(part) // 4, zlib.crc32(part)))
-            result = pd.DataFrame(rows, columns=[key, "piece", "start", "length", "ids_crc32"])
-            yield result.astype({key: batch["_key"].dtype}) if len(result) else result
+                    rows.append((name, k, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))
+                held += len(ids)
+                if with_ids and held > HELD_BYTES:
+                    yield frame(rows, batch["_key"].dtype)
+                    rows, held = [], 0
+            yield frame(rows, batch["_key"].dtype)
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long"
+    schema = f"`{key}` {kind}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * with_ids
     return with_workers(docs).select(F.col(key).alias("_key"), whole_text(text).alias("_text")).mapInPandas(pieces, schema)
 
 
@@ -99,6 +111,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return with_workers(dealt).groupBy("_group").applyInPandas(pack, schema)
 
 
-def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, **options: object) -> DataFrame:
-    """Tokenise and pack documents; see token_pieces for the options and pack_pieces for the result."""
-    return pack_pieces(settled(token_pieces(docs, vocabulary_file, capacity, **options)), capacity)
+def pack_documents(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, with_ids: bool = False, **options: object) -> DataFrame:
+    """Tokenise and pack documents; see token_pieces for the options and pack_pieces for the result.
+
+    Packing itself moves lengths alone; the ids join their places afterwards. A sequence is what its
+    pieces' ids give in order of offset.
+    """
+    pieces = token_pieces(docs, vocabulary_file, capacity, with_ids=with_ids, **options)
+    if not with_ids:
+        return pack_pieces(settled(pieces), capacity)
+    pieces = settled(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    return pack_pieces(pieces.drop("ids"), capacity).join(pieces.select("_row", "ids"), "_row").drop("_row")
