@@ -37,8 +37,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document piece in training sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048)
+    """The token ids of every document piece and its place in training sequences of 2048 tokens."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2048, with_ids=True)
 
 
 STAGES = [
