@@ -93,10 +93,11 @@ def sales_quality_report(feed: DataFrame, products: DataFrame, stores: DataFrame
     known_items = products.select("item_nbr", F.lit(True).alias("known_item")).dropDuplicates(["item_nbr"])
     known_stores = stores.select("store_nbr", F.lit(True).alias("known_store")).dropDuplicates(["store_nbr"])
     flagged = per_id.join(known_items, "item_nbr", "left").join(known_stores, "store_nbr", "left")
+    rows = F.coalesce(F.sum("copies").cast("bigint"), F.lit(0).cast("bigint"))  # an empty feed has none
     return flagged.agg(
-        F.sum("copies").cast("bigint").alias("rows"),
+        rows.alias("rows"),
         F.count("*").alias("distinct_ids"),
-        (F.sum("copies") - F.count("*")).cast("bigint").alias("repeated_rows"),
+        (rows - F.count("*")).alias("repeated_rows"),
         F.count_if(F.col("unit_sales") < 0).alias("negative_sales"),
         F.count_if(F.col("unit_sales").isNull()).alias("null_sales"),
         F.count_if("missing").alias("missing_promo"),

@@ -306,10 +306,11 @@ def forest_forecast(model_input: DataFrame, cap: int = 500_000, seed: int = 42)
     return score(fit_forest(model_input, cap, seed), _validation(model_input))
 
 
-def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2):
+def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2, bulk: float = 0.995):
     """Boosted regression trees on all training rows with a label, each tree fitted to the errors left so far.
 
-    They learn log(1 + sales): on plain sales, one rare bulk order would shift every forecast of its leaf.
+    Sales above the ``bulk`` quantile count as that quantile: else one rare bulk order would shift every
+    forecast of its leaf.
     """
     work_root(model_input.sparkSession)  # the learner checkpoints its running errors there
     learner = GBTRegressor(
@@ -323,13 +324,14 @@ def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max
         seed=seed,
         maxMemoryInMB=1024,
     )
-    return learner.fit(_vectors(_training(model_input)).select("vec", F.log1p(F.greatest("label", F.lit(0.0))).alias("label")))
+    rows = _vectors(_training(model_input)).select("vec", "label")
+    most = rows.agg(F.percentile_approx("label", bulk, 10_000)).first()[0]
+    return learner.fit(rows.withColumn("label", F.least("label", F.lit(most))))
 
 
 def boosted_forecast(model_input: DataFrame, **options: float) -> DataFrame:
     """Validation rows scored by boosted trees, clipped at 0; see fit_boosted for the options."""
-    logs = score(fit_boosted(model_input, **options), _validation(model_input))
-    return logs.withColumn("prediction", F.expm1("prediction"))
+    return score(fit_boosted(model_input, **options), _validation(model_input))
 
 
 def check_model_name(name: str) -> str:

@@ -43,10 +43,12 @@ def daily_promo(enriched: DataFrame) -> DataFrame:
     )
 
 
-def segment_statistics(daily: DataFrame, min_days: int = MIN_DAYS, min_promo_days: int = MIN_PROMO_DAYS) -> DataFrame:
+def segment_statistics(
+    daily: DataFrame, min_days: int = MIN_DAYS, min_promo_days: int = MIN_PROMO_DAYS, by: list[str] = SEGMENT
+) -> DataFrame:
     """Eligibility and the least-squares fit of log_demand on promo_rate, in one aggregate per segment."""
     x, y = F.col("promo_rate"), F.col("log_demand")
-    stats = daily.groupBy(*SEGMENT).agg(
+    stats = daily.groupBy(*by).agg(
         F.count("*").alias("days"),
         F.count_if(x > 0).alias("promo_days"),
         F.min(x).alias("x_min"),
@@ -66,17 +68,20 @@ def segment_eligibility(daily: DataFrame, min_days: int = MIN_DAYS, min_promo_da
     return segment_statistics(daily, min_days, min_promo_days).select(*SEGMENT, "days", "promo_days", "eligible")
 
 
-def segment_elasticity(daily: DataFrame, min_days: int = MIN_DAYS, min_promo_days: int = MIN_PROMO_DAYS) -> DataFrame:
+def segment_elasticity(
+    daily: DataFrame, min_days: int = MIN_DAYS, min_promo_days: int = MIN_PROMO_DAYS, by: list[str] = SEGMENT
+) -> DataFrame:
     """Slope (elasticity) and R² of log demand on promotion rate per eligible segment, to 4 places.
 
+    ``by`` may divide segments further, by columns of ``daily``.
     A constant promotion rate gives 0 and 0; otherwise constant demand gives 0 and 1.
     """
-    stats = segment_statistics(daily, min_days, min_promo_days).where("eligible")
+    stats = segment_statistics(daily, min_days, min_promo_days, by).where("eligible")
     flat_x = F.col("x_min") == F.col("x_max")
     flat_y = F.col("y_min") == F.col("y_max")
     slope = F.when(flat_x | flat_y, F.lit(0.0)).otherwise(F.round(F.col("slope"), 4))
     r2 = F.when(flat_x, F.lit(0.0)).when(flat_y, F.lit(1.0)).otherwise(F.round(F.col("r2"), 4))
-    return stats.select(*SEGMENT, slope.alias("elasticity"), F.col("days").alias("n_obs"), r2.alias("r_squared"))
+    return stats.select(*by, slope.alias("elasticity"), F.col("days").alias("n_obs"), r2.alias("r_squared"))
 
 
 def lift(elasticity: Column, promo_change: float = PROMO_CHANGE) -> Column:

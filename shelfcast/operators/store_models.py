@@ -36,32 +36,38 @@ def store_statistics(training: DataFrame, width: int) -> DataFrame:
     )
 
 
-def store_weights(scaled: DataFrame, width: int, alpha: float) -> DataFrame:
-    """Ridge weights per store from rows (store_nbr, row), a row being the scaled features and the centred label."""
+def summed_products(rows: DataFrame) -> DataFrame:
+    """Per store, the summed products of each two values of ``row`` (an array) over all its rows, as one flat array."""
 
     def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per store, the summed products of each two values of a row, over all rows of one task."""
+        """The sums over all rows of one task."""
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for store, rows in batch.groupby("store_nbr")["row"]:
-                values = np.stack(rows.to_list())
+            for store, own in batch.groupby("store_nbr")["row"]:
+                values = np.stack(own.to_list())
                 sums[store] = sums.get(store, 0.0) + values.T @ values
         if sums:
             yield pd.DataFrame({"store_nbr": list(sums), "products": [s.ravel() for s in sums.values()]})
 
+    parts = rows.select("store_nbr", "row").mapInPandas(products, "store_nbr long, products array<double>")
+    entries = parts.select("store_nbr", F.posexplode("products").alias("at", "value"))
+    sums = entries.groupBy("store_nbr", "at").agg(F.sum("value").alias("value"))
+    ordered = F.sort_array(F.collect_list(F.struct("at", "value")))
+    return sums.groupBy("store_nbr").agg(F.transform(ordered, lambda e: e["value"]).alias("products"))
+
+
+def store_weights(scaled: DataFrame, width: int, alpha: float) -> DataFrame:
+    """Ridge weights per store from rows (store_nbr, row), a row being the scaled features and the centred label."""
+
     @F.pandas_udf("array<double>")
     def solve(systems: pd.Series) -> pd.Series:
         solved = []
-        for entries in systems:
-            sums = np.array([e["value"] for e in entries]).reshape(width + 1, width + 1)
+        for products in systems:
+            sums = np.reshape(products, (width + 1, width + 1))
             solved.append(np.linalg.solve(sums[:-1, :-1] + alpha * np.eye(width), sums[:-1, -1]))
         return pd.Series(solved)
 
-    parts = scaled.mapInPandas(products, "store_nbr long, products array<double>")
-    entries = parts.select("store_nbr", F.posexplode("products").alias("at", "value"))
-    sums = entries.groupBy("store_nbr", "at").agg(F.sum("value").alias("value"))
-    whole = sums.groupBy("store_nbr").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("products"))
-    return whole.select("store_nbr", solve("products").alias("weights"))
+    return summed_products(scaled).select("store_nbr", solve("products").alias("weights"))
 
 
 def store_demand_models(model_input: DataFrame, width: int, alpha: float = 1.0) -> DataFrame:

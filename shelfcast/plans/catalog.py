@@ -17,13 +17,18 @@ from shelfcast import schemas
 from shelfcast.operators import (
     cleaning,
     enrichment,
+    event_windows,
     features,
     forecasting,
+    intervals,
     outlook,
+    pooled_models,
     pricing,
     promotions,
     reports,
+    response_curves,
     sampling,
+    stockouts,
     store_models,
 )
 from shelfcast.plans import inputs, stages, upsert
@@ -289,6 +294,40 @@ def store_demand_models(spark: SparkSession, folder: str) -> DataFrame:
     return store_models.store_demand_models(model_input, len(names))
 
 
+def pooled_store_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation rows forecast by store models that lean on the chain's."""
+    model_input, names = _model_input(spark, folder)
+    return pooled_models.pooled_store_models(model_input, len(names))
+
+
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ridge forecasts of the validation rows with ranges that hold nine in ten sales."""
+    table = inputs.model_split_table(spark, folder)
+    forecasts = forecasting.ridge_forecast(forecasting.prepare_model_input(table))
+    return intervals.with_intervals(forecasts, intervals.earlier_errors(table))
+
+
+def stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return stockouts.stockout_gaps(inputs.clean(spark, folder), read_store_traffic(spark, folder))
+
+
+def holiday_window_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return event_windows.holiday_window_effect(inputs.clean(spark, folder), read_stores(spark, folder), read_holidays(spark, folder))
+
+
+def _daily_promo(spark: SparkSession, folder: str) -> DataFrame:
+    """One row a day and segment, saved because the response curves read it more than once."""
+    return inputs.materialized(promotions.daily_promo(inputs.segment_rows(spark, folder)), "daily_promo")
+
+
+def monotone_response(spark: SparkSession, folder: str) -> DataFrame:
+    return response_curves.monotone_response(_daily_promo(spark, folder))
+
+
+def seasonal_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    return response_curves.seasonal_elasticity(_daily_promo(spark, folder))
+
+
 def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of every store and item for the day after the latest sales, saved in a new run folder."""
     forecast = outlook.forecast_by_promotion(inputs.next_day_table(spark, folder))

@@ -21,8 +21,14 @@ class MissingColumnsError(ValueError):
     """Raised when a table lacks required columns; the message names each one."""
 
 
-def _load(spark: SparkSession, path: str, fmt: str, line_breaks: bool = False) -> DataFrame:
-    """The table at ``path``. CSV text may hold line breaks only if asked for, as Spark cannot split such files."""
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether quoted text in a CSV table goes on in the next line: its first line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """The table at ``path``. CSV files with line breaks in their text are read whole, as Spark cannot split them."""
     if fmt == "parquet":
         try:
             return spark.read.parquet(path)
@@ -30,14 +36,14 @@ def _load(spark: SparkSession, path: str, fmt: str, line_breaks: bool = False) -
             if error.getCondition() != "PATH_NOT_FOUND" or not path.endswith(".parquet"):
                 raise
             try:  # the same table as CSV
-                return _load(spark, path.removesuffix(".parquet") + ".csv", "csv", line_breaks)
+                return _load(spark, path.removesuffix(".parquet") + ".csv", "csv")
             except AnalysisException as other:
                 if other.getCondition() != "PATH_NOT_FOUND":
                     raise
                 raise error from None
     if fmt == "csv":
         # Every column is read as text and cast by name below; empty text is null, quoted or not.
-        text = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=line_breaks)
+        text = spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=has_line_breaks(spark, path))
         return text.replace("", None)
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
@@ -85,15 +91,20 @@ def normalize_sales_feed(raw: DataFrame) -> DataFrame:
 
 
 def row_id() -> Column:
-    """An id for feeds without one: sales day, store and item, which identify a row, in 16, 15 and 32 bits."""
+    """An id for feeds without one: sales day, store and item, which identify a row, in 16, 15 and 32 bits.
+
+    Larger numbers don't fit; their rows get a negative id, a hash of all three.
+    """
     day = F.unix_date(F.col("date").cast("date")).cast("bigint")
     store, item = (F.col(c).cast("bigint") for c in ("store_nbr", "item_nbr"))
-    return F.shiftleft(day, 47).bitwiseOR(F.shiftleft(store, 32)).bitwiseOR(item)
+    packed = F.shiftleft(day, 47).bitwiseOR(F.shiftleft(store, 32)).bitwiseOR(item)
+    fits = day.between(0, 2**16 - 1) & store.between(0, 2**15 - 1) & item.between(0, 2**32 - 1)
+    return F.when(fits, packed).otherwise(F.xxhash64(day, store, item).bitwiseOR(F.lit(-(2**63))))
 
 
 def read_stores(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the store lookup: store_nbr, city, state, type, cluster."""
-    return bind_by_name(_load(spark, path, fmt, line_breaks=True), schemas.STORES)
+    return bind_by_name(_load(spark, path, fmt), schemas.STORES)
 
 
 def read_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -108,7 +119,7 @@ def read_store_traffic(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def read_holidays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read the event calendar with ``transferred`` as a boolean; dates may repeat."""
-    return bind_by_name(_load(spark, path, fmt, line_breaks=True), schemas.HOLIDAYS, optional=("locale_name", "description"))
+    return bind_by_name(_load(spark, path, fmt), schemas.HOLIDAYS, optional=("locale_name", "description"))
 
 
 def read_oil_prices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
