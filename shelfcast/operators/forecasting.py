@@ -306,11 +306,16 @@ def forest_forecast(model_input: DataFrame, cap: int = 500_000, seed: int = 42)
     return score(fit_forest(model_input, cap, seed), _validation(model_input))
 
 
-def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2, bulk: float = 0.995):
+def without_bulk(training: DataFrame, share: float = 0.995) -> DataFrame:
+    """Labels above this quantile count as that quantile, so that rare bulk orders don't shift whole models."""
+    most = training.agg(F.percentile_approx("label", share, 10_000)).first()[0]
+    return training.withColumn("label", F.least("label", F.lit(most)))
+
+
+def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max_depth: int = 5, step: float = 0.2):
     """Boosted regression trees on all training rows with a label, each tree fitted to the errors left so far.
 
-    Sales above the ``bulk`` quantile count as that quantile: else one rare bulk order would shift every
-    forecast of its leaf.
+    Bulk orders are toned down (without_bulk): else one would shift every forecast of its leaf.
     """
     work_root(model_input.sparkSession)  # the learner checkpoints its running errors there
     learner = GBTRegressor(
@@ -324,9 +329,7 @@ def fit_boosted(model_input: DataFrame, seed: int = 42, num_trees: int = 40, max
         seed=seed,
         maxMemoryInMB=1024,
     )
-    rows = _vectors(_training(model_input)).select("vec", "label")
-    most = rows.agg(F.percentile_approx("label", bulk, 10_000)).first()[0]
-    return learner.fit(rows.withColumn("label", F.least("label", F.lit(most))))
+    return learner.fit(without_bulk(_vectors(_training(model_input)).select("vec", "label")))
 
 
 def boosted_forecast(model_input: DataFrame, **options: float) -> DataFrame:

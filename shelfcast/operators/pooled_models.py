@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.operators.forecasting import fit_standardizer
+from shelfcast.operators.forecasting import fit_standardizer, without_bulk
 from shelfcast.operators.store_models import summed_products
 from shelfcast.session import work_root
 
@@ -79,7 +79,7 @@ def fit_pool(stores: DataFrame, size: int, rounds: int = 15) -> Pool:
 def pooled_store_models(model_input: DataFrame, width: int) -> DataFrame:
     """Validation rows scored by their store's pooled model, clipped at 0.
 
-    Fitted on training rows with a label. Stores without such rows are scored by the shared weights;
+    Fitted on training rows with a label, bulk orders toned down. Stores without such rows are scored by the shared weights;
     without any such row at all, predictions are null.
     """
     training = model_input.where((F.col("split") == "train") & F.col("label").isNotNull())
@@ -88,7 +88,7 @@ def pooled_store_models(model_input: DataFrame, width: int) -> DataFrame:
         return rows.select(*schemas.ROW_KEY, F.col("label").alias("actual"), F.lit(None).cast("double").alias("prediction"))
     own = F.concat(F.array(F.lit(1.0)), fit_standardizer(model_input, width).z_column(F.col("features")))
     work_root(model_input.sparkSession)
-    stores = summed_products(training.select("store_nbr", F.concat(own, F.array("label")).alias("row"))).checkpoint()
+    stores = summed_products(without_bulk(training).select("store_nbr", F.concat(own, F.array("label")).alias("row"))).checkpoint()
     pool = fit_pool(stores, width + 1)
 
     @F.pandas_udf("array<double>")

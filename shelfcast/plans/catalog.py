@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import (
     cleaning,
+    demand_levels,
     enrichment,
     event_windows,
     features,
@@ -311,6 +312,10 @@ def stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return stockouts.stockout_gaps(inputs.clean(spark, folder), read_store_traffic(spark, folder))
 
 
+def demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    return demand_levels.demand_breaks(inputs.clean(spark, folder))
+
+
 def holiday_window_effect(spark: SparkSession, folder: str) -> DataFrame:
     return event_windows.holiday_window_effect(inputs.clean(spark, folder), read_stores(spark, folder), read_holidays(spark, folder))
 

@@ -379,6 +379,45 @@ EXPECTED_SQL: dict[str, str] = {
                   count(*) >= 30 AND count(*) FILTER (WHERE promo_rate > 0) >= 5 AS eligible
            FROM daily GROUP BY family, cluster""",
     ),
+    "seasonal_elasticity": _with(
+        ",".join([_ENRICHED, _DAILY]),
+        """, months AS (SELECT DISTINCT d.family, d.cluster, CAST(date_trunc('month', d.date) + to_months(k) AS DATE) AS month
+                       FROM daily d, (VALUES (0), (1), (2)) AS later(k)),
+           fits AS (SELECT m.family, m.cluster, m.month, count(*) AS n_obs, count(*) FILTER (WHERE promo_rate > 0) AS promoted,
+                           min(promo_rate) = max(promo_rate) AS flat_x, min(log_demand) = max(log_demand) AS flat_y,
+                           regr_slope(log_demand, promo_rate) AS slope, regr_r2(log_demand, promo_rate) AS r2
+                    FROM months m JOIN daily d ON d.family = m.family AND d.cluster = m.cluster
+                         AND d.date >= m.month - INTERVAL 2 MONTH AND d.date < m.month + INTERVAL 1 MONTH
+                    WHERE m.month <= (SELECT max(date) FROM daily) GROUP BY ALL)
+           SELECT family, cluster, month, CASE WHEN flat_x OR flat_y THEN 0.0 ELSE round(slope, 4) + 0.0 END AS elasticity, n_obs,
+                  CASE WHEN flat_x THEN 0.0 WHEN flat_y THEN 1.0 ELSE round(r2, 4) + 0.0 END AS r_squared
+           FROM fits WHERE n_obs >= 30 AND promoted >= 5""",
+    ),
+    "stockout_gaps": _with(
+        _CLEAN,
+        """, opened AS (SELECT store_nbr, date FROM clean UNION SELECT store_nbr, date FROM store_traffic),
+           pairs AS (SELECT store_nbr, item_nbr, min(date) AS a, max(date) AS b, count(*) AS days, avg(unit_sales) AS mean FROM clean GROUP BY 1, 2),
+           grid AS (SELECT p.*, o.date, c.date IS NOT NULL AS sold
+                    FROM pairs p JOIN opened o ON o.store_nbr = p.store_nbr AND o.date BETWEEN p.a AND p.b
+                         LEFT JOIN clean c ON c.store_nbr = p.store_nbr AND c.item_nbr = p.item_nbr AND c.date = o.date),
+           runs AS (SELECT *, count(*) FILTER (WHERE sold) OVER (PARTITION BY store_nbr, item_nbr ORDER BY date) AS run,
+                           days / count(*) OVER (PARTITION BY store_nbr, item_nbr) AS rate FROM grid),
+           gaps AS (SELECT store_nbr, item_nbr, min(date) AS first_day, max(date) AS last_day, count(*) AS gap_days,
+                           any_value(days) * pow(1 - any_value(rate), count(*)) AS expected_gaps,
+                           count(*) * any_value(rate) * any_value(mean) AS missed_units
+                    FROM runs WHERE NOT sold GROUP BY store_nbr, item_nbr, run)
+           SELECT store_nbr, item_nbr, first_day, last_day, gap_days, expected_gaps, expected_gaps < 0.01 AS suspicious, missed_units FROM gaps""",
+    ),
+    "holiday_window_effect": _with(
+        _CLEAN,
+        """, totals AS (SELECT store_nbr, date, sum(unit_sales) AS total FROM clean WHERE unit_sales IS NOT NULL GROUP BY 1, 2),
+           ratios AS (SELECT store_nbr, date, total / nullif(median(total) OVER (PARTITION BY store_nbr, dayofweek(date)), 0) AS ratio FROM totals)
+           SELECT h.type, h.locale, CAST(r.date - h.date AS INTEGER) AS days_from_event, count(*) AS store_days, median(ratio) AS median_ratio
+           FROM holiday_events h JOIN stores s ON h.locale = 'National' OR (h.locale = 'Regional' AND s.state = h.locale_name)
+                                                  OR (h.locale = 'Local' AND s.city = h.locale_name)
+                JOIN ratios r ON r.store_nbr = s.store_nbr AND r.date BETWEEN h.date - 7 AND h.date + 7
+           WHERE NOT h.transferred AND ratio IS NOT NULL GROUP BY ALL""",
+    ),
     "segment_elasticity": _with(",".join([_ENRICHED, _DAILY, _ELASTICITY]), "SELECT * FROM elasticity"),
     "demand_lift": _with(
         ",".join([_ENRICHED, _DAILY, _ELASTICITY]),
