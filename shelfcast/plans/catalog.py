@@ -9,6 +9,7 @@ saved rows.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators import (
     cleaning,
+    cold_start,
     demand_levels,
     enrichment,
     event_windows,
@@ -224,7 +226,8 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_features(spark: SparkSession, folder: str) -> DataFrame:
-    return features.feature_list(inputs.feature_table(spark, folder))
+    t = readers.read_tables(spark, folder)
+    return features.feature_list(inputs.feature_table_from(replace(t, sales=t.sales.limit(0))))  # its columns are enough
 
 
 def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,6 +262,11 @@ def baseline_predict(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.baseline_predict(_validation(split), forecasting.baseline_fit(_train(split)))
 
 
+def cold_start_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected sales of every item in the stores that never sold it."""
+    return cold_start.cold_start_forecast(baseline_fit(spark, folder))
+
+
 def prepare_model_input(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.prepare_model_input(inputs.model_split_table(spark, folder))
 

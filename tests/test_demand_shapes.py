@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from shelfcast import schemas
-from shelfcast.operators import cleaning, demand_levels, forecasting, intervals, pooled_models, response_curves, store_models
+from shelfcast.operators import cleaning, cold_start, demand_levels, forecasting, intervals, pooled_models, response_curves, store_models
 from shelfcast.sources import readers
 
 D = dt.date
@@ -81,6 +81,22 @@ def test_response_by_rate_and_by_season(spark):
     assert response_curves.monotone_response(daily.limit(0)).count() == response_curves.seasonal_elasticity(daily.limit(0)).count() == 0
 
 
+def test_unsold_items_are_forecast_from_alike_ones(spark):
+    """Sales are a store's factor times an item's; a tenth of the pairs is hidden."""
+    draw = np.random.default_rng(5)
+    store, item = np.exp(draw.standard_normal(20) * 0.6), 10 * np.exp(draw.standard_normal(60) * 0.8)
+    truth = {(s, i): float(store[s] * item[i] * np.exp(draw.standard_normal() * 0.05)) for s in range(20) for i in range(60)}
+    hidden = {k for k in truth if draw.random() < 0.1}
+    rows = [(s, i, m, int(draw.integers(1, 50))) for (s, i), m in truth.items() if (s, i) not in hidden]
+    mean = sum(m * n for *_, m, n in rows) / sum(n for *_, n in rows)
+    fit = spark.createDataFrame([*rows, (None, None, mean, 1)], "store_nbr bigint, item_nbr bigint, mean_sales double, rows bigint")
+    got = {(r["store_nbr"], r["item_nbr"]): r["prediction"] for r in cold_start.cold_start_forecast(fit).collect()}
+    assert set(got) == hidden and min(got.values()) >= 0
+    error = np.mean([abs(truth[k] - p) for k, p in got.items()])
+    assert error <= 0.5 * np.mean([abs(truth[k] - mean) for k in hidden])
+    assert cold_start.cold_start_forecast(fit.limit(0)).count() == 0
+
+
 def test_stretches_equal_brute_force():
     draw = np.random.default_rng(4)
     for n in (5, 6, 11, 14):
