@@ -8,6 +8,7 @@ for itself with enough demand lift; a smaller one may earn more, which is the do
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,12 +49,13 @@ def recommend_discount(
     min_lift: float = MIN_DEMAND_LIFT,
     base_price: float = BASE_PRICE,
     base_demand: float = BASE_DEMAND,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Per segment: promote, the chosen discount in percent, the 4-place lift and revenue change.
 
     A candidate passes when its unrounded promoted revenue is at least the base revenue and the
     4-place lift reaches ``min_lift``; the highest passing candidate is chosen. Without one the
-    segment is not promoted and discount and revenue change are 0.
+    segment is not promoted and discount and revenue change are 0. Columns named in ``keep`` stay.
     """
     m = lift(F.col("elasticity"), promo_change)
     price, demand = F.lit(float(base_price)), F.lit(float(base_demand))
@@ -75,6 +77,7 @@ def recommend_discount(
         F.when(promote, F.round((promo_revenue(chosen) - base) / base * F.lit(100.0), 2))
         .otherwise(F.lit(0.0))
         .alias("revenue_delta_pct"),
+        *keep,
     )
 
 

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import (
+    campaigns,
     cleaning,
+    coherent,
     cold_start,
+    confidence,
     demand_levels,
+    drift,
     enrichment,
     event_windows,
     features,
@@ -316,6 +320,19 @@ def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return intervals.with_intervals(forecasts, intervals.earlier_errors(table))
 
 
+def coherent_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the validation dates for items, families, stores and the chain, which add up."""
+    split = enrichment.join_products(inputs.clean_split(spark, folder), read_products(spark, folder))
+    needed = split.select(*KEY, "family", schemas.TARGET, "split")
+    return coherent.coherent_forecasts(inputs.materialized(needed, "coherent_forecasts"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature has moved between the training and the validation weeks."""
+    split = inputs.split_table(spark, folder)
+    return drift.feature_drift(forecasting.prepare_model_input(split), features.select_features(split.columns))
+
+
 def stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return stockouts.stockout_gaps(inputs.clean(spark, folder), read_store_traffic(spark, folder))
 
@@ -341,6 +358,15 @@ def seasonal_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     return response_curves.seasonal_elasticity(_daily_promo(spark, folder))
 
 
+def plan_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    return confidence.plan_confidence(_daily_promo(spark, folder))
+
+
+def campaign_review(spark: SparkSession, folder: str) -> DataFrame:
+    feed = read_sales_feed(spark, folder)
+    return campaigns.campaign_review(cleaning.clean_sales(feed), cleaning.readable_sales(feed))
+
+
 def next_day_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts of every store and item for the day after the latest sales, saved in a new run folder."""
     forecast = outlook.forecast_by_promotion(inputs.next_day_table(spark, folder))

@@ -586,6 +586,41 @@ EXPECTED_SQL["store_opening_effect"] = _with(
        GROUP BY d.store_nbr, f.first_date""",
 )
 
+EXPECTED_SQL["campaign_review"] = _with(
+    _CLEAN,
+    """, promoted AS (SELECT DISTINCT item_nbr, date FROM clean WHERE onpromotion = 1),
+       starts AS (SELECT *, CASE WHEN date - lag(date) OVER (PARTITION BY item_nbr ORDER BY date) <= 7 THEN 0 ELSE 1 END AS new FROM promoted),
+       numbered AS (SELECT *, sum(new) OVER (PARTITION BY item_nbr ORDER BY date) AS campaign FROM starts),
+       spans AS (SELECT item_nbr, min(date) AS first_day, max(date) AS last_day, count(*) AS promo_days FROM numbered GROUP BY item_nbr, campaign)
+       SELECT s.item_nbr, s.first_day, s.last_day, s.promo_days,
+              count(DISTINCT c.store_nbr) FILTER (WHERE c.onpromotion = 1) AS stores,
+              CASE WHEN s.first_day - 7 >= (SELECT min(date) FROM clean)
+                   THEN coalesce(sum(c.unit_sales) FILTER (WHERE c.date < s.first_day), 0.0) / 7 END AS units_before,
+              coalesce(sum(c.unit_sales) FILTER (WHERE c.date BETWEEN s.first_day AND s.last_day), 0.0) / (s.last_day - s.first_day + 1) AS units_during,
+              CASE WHEN s.last_day + 7 <= (SELECT max(date) FROM clean)
+                   THEN coalesce(sum(c.unit_sales) FILTER (WHERE c.date > s.last_day), 0.0) / 7 END AS units_after
+       FROM spans s JOIN clean c ON c.item_nbr = s.item_nbr AND c.date BETWEEN s.first_day - 7 AND s.last_day + 7
+       GROUP BY ALL""",
+)
+EXPECTED_SQL["feature_drift"] = _with(
+    ",".join([_FEATURE_TABLE, _FEATURE_SPLIT]),
+    f""", cells AS (SELECT split, unnest({FEATURE_NAMES}) AS feature, round(unnest([{_FILLED_LIST}]), 6) AS v FROM fsplit),
+       counts AS (SELECT feature, v, count(*) FILTER (WHERE split = 'train') AS t, count(*) FILTER (WHERE split = 'validation') AS w
+                  FROM cells GROUP BY feature, v),
+       shares AS (SELECT *, sum(t) OVER upto / sum(t) OVER whole - sum(w) OVER upto / sum(w) OVER whole AS gap FROM counts
+                  WINDOW upto AS (PARTITION BY feature ORDER BY v), whole AS (PARTITION BY feature))
+       SELECT feature, sum(v * t) / sum(t) AS train_mean, sum(v * w) / sum(w) AS validation_mean, max(abs(gap)) AS drift
+       FROM shares GROUP BY feature""",
+)
+EXPECTED_SQL["streaming_smoothed_demand"] = _with(
+    _CLEAN,
+    """, weighed AS (SELECT *, pow(2, (date - DATE '2013-01-01') / 28.0) AS w FROM clean)
+       SELECT date, store_nbr, item_nbr, unit_sales,
+              sum(w * unit_sales) OVER earlier / sum(w) FILTER (WHERE unit_sales IS NOT NULL) OVER earlier AS smoothed_sales
+       FROM weighed
+       WINDOW earlier AS (PARTITION BY store_nbr, item_nbr ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)""",
+)
+
 # Histograms need the data range first, so they are written as full statements.
 _ENRICHED_VIEW = f"WITH {_ENRICHED} SELECT * FROM enriched"
 EXPECTED_SQL["sales_histogram"] = _histogram(
