@@ -25,13 +25,17 @@ def redrawn_slopes(weeks: pd.DataFrame, redraws: int, seed: int) -> np.ndarray:
     ``weeks`` has one row a week: n, sums (x, y, xx, xy) and the least and largest x and y. A redraw in
     which x or y never varies has slope 0.
     """
-    drawn = np.random.default_rng(seed).multinomial(len(weeks), np.full(len(weeks), 1 / len(weeks)), redraws)
+    count = len(weeks)
+    picks = np.random.default_rng(seed).integers(0, count, (redraws, count)) + count * np.arange(redraws)[:, None]
+    drawn = np.bincount(picks.ravel(), minlength=redraws * count).reshape(redraws, count).astype(float)
     n, x, y, xx, xy = (drawn @ weeks[["n", "x", "y", "xx", "xy"]].to_numpy(float)).T
-    part = drawn > 0
 
     def flat(name: str) -> np.ndarray:
-        least = np.where(part, weeks[f"{name}_min"].to_numpy(), np.inf).min(axis=1)
-        return least == np.where(part, weeks[f"{name}_max"].to_numpy(), -np.inf).max(axis=1)
+        least, most = weeks[f"{name}_min"].to_numpy(), weeks[f"{name}_max"].to_numpy()
+        still = drawn @ (least < most) == 0  # only level weeks were drawn, so one value each
+        part = drawn[still] > 0
+        still[still] = np.where(part, least, np.inf).min(axis=1) == np.where(part, least, -np.inf).max(axis=1)
+        return still
 
     still = flat("x") | flat("y")
     return np.where(still, 0.0, np.round((n * xy - x * y) / np.where(still, 1.0, n * xx - x * x), 4))
@@ -61,7 +65,8 @@ def plan_confidence(daily: DataFrame, redraws: int = REDRAWS) -> DataFrame:
         slopes, times = np.unique(redrawn_slopes(rows, redraws, zlib.crc32(f"{family}/{cluster}".encode())), return_counts=True)
         return pd.DataFrame({"family": family, "cluster": cluster, "own": own, "elasticity": slopes, "times": times})
 
-    drawn = weeks.groupBy(*SEGMENT).applyInPandas(redraw, "family string, cluster int, own double, elasticity double, times bigint")
+    tasks = daily.sparkSession.sparkContext.defaultParallelism  # the table is small, but the redraws are work
+    drawn = weeks.repartition(tasks, *SEGMENT).groupBy(*SEGMENT).applyInPandas(redraw, "family string, cluster int, own double, elasticity double, times bigint")
     decided = recommend_discount(drawn, keep=["own", "times"])
     return decided.groupBy(*SEGMENT).agg(
         F.first("own").alias("elasticity"),

@@ -600,7 +600,7 @@ EXPECTED_SQL["campaign_review"] = _with(
               CASE WHEN s.last_day + 7 <= (SELECT max(date) FROM clean)
                    THEN coalesce(sum(c.unit_sales) FILTER (WHERE c.date > s.last_day), 0.0) / 7 END AS units_after
        FROM spans s JOIN clean c ON c.item_nbr = s.item_nbr AND c.date BETWEEN s.first_day - 7 AND s.last_day + 7
-       GROUP BY ALL""",
+       GROUP BY s.item_nbr, s.first_day, s.last_day, s.promo_days""",
 )
 EXPECTED_SQL["feature_drift"] = _with(
     ",".join([_FEATURE_TABLE, _FEATURE_SPLIT]),
