@@ -38,11 +38,25 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """A number that orders rows as the column does; strings by their first seven bytes, null first."""
+def _text_cuts(df: DataFrame, name: str, parts: int) -> list[str | bytes]:
+    """At most ``parts`` - 1 values that cut the rows, ordered by the whole text, into about equal parts.
+
+    Distinct values are ranked and added up in at most 4,096 groups of neighbours.
+    """
+    values = ranked(df.groupBy(name).agg(F.count("*").alias("rows")), name)
+    groups = values.groupBy(F.expr("rank * 4096 div total").alias("group")).agg(F.min(name).alias("least"), F.sum("rows").alias("rows"))
+    upto, total = F.sum("rows").over(Window.orderBy("group")), F.sum("rows").over(Window.partitionBy())
+    passed = [F.floor(n * parts / total) for n in (upto - F.col("rows"), upto)]
+    cuts = groups.select("least", (F.least(passed[1], F.lit(parts - 1)) > passed[0]).alias("cut"))
+    return [r["least"] for r in cuts.where("cut AND least IS NOT NULL").collect()]
+
+
+def _ordinal(df: DataFrame, name: str, parts: int) -> Column:
+    """A number that orders rows as the column does, null first; texts by which of about ``parts`` equal parts they lie in."""
     kind, column = df.schema[name].dataType, F.col(name)
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        number = F.conv(F.rpad(F.substring(F.hex(column), 1, 14), 14, "0"), 16, 10)
+        cuts = F.array(*(F.lit(c) for c in _text_cuts(df, name, parts)))
+        number = F.when(column.isNotNull(), F.size(F.filter(cuts, lambda c: c <= column)))
     elif isinstance(kind, (T.DateType, T.TimestampType)):
         number = F.unix_seconds(column.cast("timestamp"))
     else:
@@ -52,7 +66,7 @@ def _ordinal(df: DataFrame, name: str) -> Column:
 
 def curve_positions(rows: DataFrame, dimensions: Sequence[str], bits: int = 5) -> DataFrame:
     """Add ``curve``: each row's place on the Hilbert curve through the dimensions, each cut into 2**bits quantiles."""
-    numbers = rows.withColumn("_at", F.array(*(_ordinal(rows, d) for d in dimensions)))
+    numbers = rows.withColumn("_at", F.array(*(_ordinal(rows, d, 2**bits) for d in dimensions)))
     share = [k / 2**bits for k in range(1, 2**bits)]
     cuts = numbers.agg(*(F.percentile_approx(F.col("_at")[i], share, 10_000) for i in range(len(dimensions)))).first()
     cuts = [np.unique(c or []) for c in cuts]
@@ -91,6 +105,7 @@ def hilbert_shards(
     dimensions: Sequence[str] = ("lang", "source", "size"),
     key: str = "doc_id",
     text: str = "text",
+    whole: bool = False,
 ) -> DataFrame:
     """Deal documents into shards whose row counts differ by at most one, in Hilbert order of their metadata.
 
@@ -98,24 +113,32 @@ def hilbert_shards(
     and slot (place in the shard, gapless from 0). ``dimensions`` name columns of ``docs`` or
     ``size``. Null texts have no bytes, null metadata sorts first, and rows with equal metadata
     are ordered by key, so a metadata value that most rows share is split like any other.
+    ``whole`` adds ``document``, a struct of all columns of ``docs``.
     """
     body = whole_text(text)
     own = [d for d in dimensions if d != "size"]
+    carried = [F.struct(*docs.columns).alias("document")] if whole else []
+    kept = ["document"] if whole else []
     rows = docs.select(
         F.col(key),
         (F.octet_length(body) + 1).cast("long").alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         *(F.col(d).alias(f"by_{d}") for d in own),
+        *carried,
     )
     rows = curve_positions(settled(rows), ["size" if d == "size" else f"by_{d}" for d in dimensions])
-    at = ranked(rows.select(key, "size", "text_crc32", "curve"), "curve", key, "text_crc32")
+    at = ranked(rows.select(key, "size", "text_crc32", "curve", *kept), "curve", key, "text_crc32")
     shard = F.expr(f"rank * {shards} div total")
-    return at.withColumn("shard", shard.cast("int")).select(
-        key, "size", "text_crc32", "curve", "shard", F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot")
-    )
+    slot = F.expr(f"rank - (shard * total + {shards - 1}) div {shards}").alias("slot")
+    return at.withColumn("shard", shard.cast("int")).select(key, "size", "text_crc32", "curve", "shard", slot, *kept)
+
 
+def write_shards(docs: DataFrame, path: str, shards: int = 16, **options: object) -> None:
+    """Write documents to one folder a shard, in curve order, so that readers skip files by column ranges.
 
-def write_shards(docs: DataFrame, layout: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write documents to one folder a shard, in curve order, so that readers skip files by column ranges."""
-    placed = docs.join(layout.select(key, "shard", "slot"), key)
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    Every row is written once, whatever its key. ``options`` are those of :func:`hilbert_shards`; a column
+    of ``docs`` named ``shard`` gives way to the shard's number.
+    """
+    placed = hilbert_shards(docs, shards, whole=True, **options).sortWithinPartitions("shard", "slot")
+    own = [F.col("document")[c].alias(c) for c in docs.columns if c != "shard"]
+    placed.select(*own, "shard").write.partitionBy("shard").parquet(path)
