@@ -5,6 +5,7 @@ import contextlib
 import io
 import re
 
+from shelfcast import schemas
 from shelfcast.plans import catalog, inputs
 
 
@@ -24,6 +25,12 @@ def test_feature_table_has_one_series_exchange(spark, sf0001):
     assert plan.count("BroadcastHashJoin") >= 6
 
 
+def test_rows_move_to_their_series_before_lookups_widen_them(spark, sf0001):
+    plan = _formatted(inputs.feature_table(spark, sf0001))
+    moved = re.findall(r"Input \[\d+\]: \[([^\]]*)\]\nArguments: hashpartitioning\(store_nbr#\d+L, item_nbr", plan)
+    assert [{c.split("#")[0].strip() for c in cols.split(",")} for cols in moved] == [{*schemas.ROW_KEY, "unit_sales", "onpromotion"}]
+
+
 def test_segment_plan_prunes_columns_and_broadcasts(spark, sf0001):
     df = inputs.recommendations(spark, sf0001)
     plan = _formatted(df)
