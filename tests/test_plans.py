@@ -6,7 +6,7 @@ import io
 import re
 
 from shelfcast import schemas
-from shelfcast.plans import catalog, inputs
+from shelfcast.plans import catalog, inputs, stages
 
 
 def _formatted(df) -> str:
@@ -31,6 +31,13 @@ def test_rows_move_to_their_series_before_lookups_widen_them(spark, sf0001):
     assert [{c.split("#")[0].strip() for c in cols.split(",")} for cols in moved] == [{*schemas.ROW_KEY, "unit_sales", "onpromotion"}]
 
 
+def test_saved_model_tables_hold_only_what_models_read(spark, sf0001):
+    wanted = {*schemas.ROW_KEY, "unit_sales", "split", *schemas.CORE_FEATURES, *schemas.OPTIONAL_FEATURES}
+    assert set(inputs.model_split_table(spark, sf0001).columns) == wanted
+    assert set(stages.feature_stage(inputs.enriched(spark, sf0001)).columns) == wanted
+    assert "model_input" not in _formatted(catalog.prepare_model_input(spark, sf0001))  # read once, so not saved first
+
+
 def test_segment_plan_prunes_columns_and_broadcasts(spark, sf0001):
     df = inputs.recommendations(spark, sf0001)
     plan = _formatted(df)
