@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.operators.cleaning import clean_sales, quarantine_bad_sales
 from shelfcast.operators.enrichment import enrich_sales
+from shelfcast.plans.inputs import materialized
 from shelfcast.sources.storage import read_table
 
 PARTITION = "sales_month"
@@ -89,6 +90,7 @@ def merge_arrivals(
     if traffic is None:  # as for a store day without traffic
         new_rows = new_rows.withColumn("transactions", F.lit(0).cast("bigint"))
     new_rows = new_rows.withColumn(PARTITION, F.date_format("date", "yyyy-MM"))
+    new_rows = materialized(new_rows, "arrivals")  # read for its months, its keys and the merge
     months = [r[0] for r in new_rows.select(PARTITION).distinct().collect()]
     saved = read_table(spark, paths["table"])
     if saved is not None and months:

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.plans import stages, upsert
 from shelfcast.sources import readers, storage
 from shelfcast.sources.readers import MissingColumnsError
+from builders import feed
 
 
 def _rows(df):
@@ -139,3 +141,23 @@ def test_upsert_stopped_within_its_swap_is_completed(spark, sf0001):
     spark.createDataFrame(state, "merged_until timestamp").write.mode("overwrite").parquet(table + "_state")
     upsert.merge_arrivals(spark, table, t.sales, t.stores, t.products, t.holidays, None)
     assert _rows(upsert.read_enriched_upsert(spark, table)) == expected
+
+
+def test_a_merge_enriches_its_new_rows_once(spark, sf0001, tmp_path):
+    t = readers.read_tables(spark, sf0001)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(item):
+        seen.add(1)
+        return item
+
+    days = [dt.date(2017, 1, 1), dt.date(2017, 1, 2)]
+    sales = feed(spark, [(i, day, 1, i, 1.0, "False") for day in days for i in range(5 * day.day, 5 * day.day + 5)])
+    sales = sales.withColumn("item_nbr", counted("item_nbr"))
+    for day in days:
+        seen.value = 0
+        until = dt.datetime.combine(day, dt.time(12)) + dt.timedelta(days=1)
+        upsert.merge_arrivals(spark, str(tmp_path / "table"), sales, t.stores, t.products, t.holidays, t.traffic, until)
+        assert seen.value == 5
+    assert upsert.read_enriched_upsert(spark, str(tmp_path / "table")).count() == 10
