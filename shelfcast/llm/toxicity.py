@@ -39,6 +39,11 @@ def term_hashes(text: str) -> np.ndarray:
     return np.unique(np.fromiter(map(xxhash.xxh32_intdigest, terms), np.int64, len(terms)))
 
 
+def packed_terms(text: str) -> bytes:
+    """The term hashes in 4 bytes each, highest byte first, so that packed texts sort like their hashes."""
+    return term_hashes(text).astype(">u4").tobytes()
+
+
 def _places(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Places of the hashes among the known ones (both sorted); unknown hashes have none."""
     at = np.searchsorted(known, hashes)
@@ -183,9 +188,9 @@ def fit_machine(texts: DataFrame) -> TermMachine:
     With fewer than two classes the score is constant.
     """
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def hashed(column: pd.Series) -> pd.Series:
-        return pd.Series([term_hashes(t) for t in column])
+        return pd.Series([packed_terms(t) for t in column], dtype=object)
 
     rows = settled(with_workers(texts).select(F.col("label").cast("int").alias("label"), hashed("text").alias("terms")))
     classes = [r["label"] for r in rows.select("label").distinct().collect()]
@@ -196,7 +201,7 @@ def fit_machine(texts: DataFrame) -> TermMachine:
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sample = pd.concat(batches)
         if len(sample):
-            model = fit_terms([np.asarray(t, np.int64) for t in sample["terms"]], sample["label"].to_numpy())
+            model = fit_terms([np.frombuffer(t, ">u4").astype(np.int64) for t in sample["terms"]], sample["label"].to_numpy())
             names = ("terms", "linear", "paired", "factors")
             yield pd.DataFrame({"intercept": [model.intercept], **{n: [getattr(model, n).tobytes()] for n in names}})
 
