@@ -47,3 +47,14 @@ def test_repeated_deliveries_count_once(spark):
     df = _clean(spark, 900)
     sample = sampling.sample_sales(df.unionByName(df).unionByName(df.where("id < 300")), 400, seed=3)
     assert sorted(r.id for r in sample.collect()) == sorted(r.id for r in sampling.sample_sales(df, 400, seed=3).collect())
+
+
+def test_copies_need_no_regrouping_of_all_rows(spark, monkeypatch):
+    """Most rows are copies, so the first threshold keeps too few keys; the sample is that of the keys alone."""
+    rows = _clean(spark, 3000)
+    copies = rows.unionByName(rows.where("id < 2500")).unionByName(rows).unionByName(rows)
+    wanted = {r.id for r in sampling.sample_sales(rows, 900).collect()}
+    monkeypatch.setattr(type(rows), "distinct", lambda _: 1 / 0)
+    found = [r.id for r in sampling.sample_sales(copies, 900).collect()]
+    assert len(found) == 900 and set(found) == wanted
+    assert sampling.sample_sales(copies, 3500).count() == 3000
