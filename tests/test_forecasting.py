@@ -116,3 +116,22 @@ def test_metrics_and_change(spark):
     assert m == {"MeanBaseline": (1.5, 1.5811), "ridge": (0.5, 0.5)}
     change = {r.model: r.mae_change_pct for r in forecasting.model_vs_baseline(forecasting.forecast_metrics(preds)).collect()}
     assert change["MeanBaseline"] == 0.0 and abs(change["ridge"] - (0.5 / 1.5 - 1) * 100) < 1e-9
+
+
+def test_ridge_ignores_what_never_varies(spark):
+    """Training rows spread over tasks; a large constant feature must not gain weight from rounding."""
+    rows = [(i, 2015.1, float(i % 7), 3.0 * (i % 7) + 5) for i in range(400)]
+    table = spark.createDataFrame(rows, "id int, a double, b double, label double").repartition(7)
+    model = forecasting.fit_ridge(table.selectExpr("'train' split", "array(a, b) features", "label"), alpha=1e-6)
+    assert model.coefficients[0] == 0 and abs(model.coefficients[1] - 3) < 1e-6 and abs(model.intercept - 5) < 1e-5
+
+
+def test_ridge_reads_the_rows_once(spark):
+    rows = [("train", [float(i % 5), float(i % 3)], float(i % 5)) for i in range(100)]
+    model_input = spark.createDataFrame(rows, "split string, features array<double>, label double")
+    spark.sparkContext.setJobGroup("ridge fit", "one pass")
+    try:
+        forecasting.fit_ridge(model_input)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("ridge fit")) == 1
