@@ -11,10 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.functions.matrices import row_matrix
 
 
 def _scaled(width: int) -> Column:
@@ -39,17 +41,22 @@ def store_statistics(training: DataFrame, width: int) -> DataFrame:
 def summed_products(rows: DataFrame) -> DataFrame:
     """Per store, the summed products of each two values of ``row`` (an array) over all its rows, as one flat array."""
 
-    def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The sums over all rows of one task."""
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for store, own in batch.groupby("store_nbr")["row"]:
-                values = np.stack(own.to_list())
-                sums[store] = sums.get(store, 0.0) + values.T @ values
+            if not batch.num_rows:
+                continue
+            stores, values = batch.column("store_nbr").to_numpy(), row_matrix(batch, "row")
+            for store in np.unique(stores).tolist():
+                own = values[stores == store]
+                sums[store] = sums.get(store, 0.0) + own.T @ own
         if sums:
-            yield pd.DataFrame({"store_nbr": list(sums), "products": [s.ravel() for s in sums.values()]})
+            flat = pa.array([s.ravel() for s in sums.values()], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), flat], ["store_nbr", "products"])
 
-    parts = rows.select("store_nbr", "row").mapInPandas(products, "store_nbr long, products array<double>")
+    known = rows.where(F.col("store_nbr").isNotNull()).select(F.col("store_nbr").cast("long").alias("store_nbr"), "row")
+    parts = known.mapInArrow(products, "store_nbr long, products array<double>")
     entries = parts.select("store_nbr", F.posexplode("products").alias("at", "value"))
     sums = entries.groupBy("store_nbr", "at").agg(F.sum("value").alias("value"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "value")))
