@@ -83,3 +83,11 @@ def test_feed_binding_by_name(spark):
         assert "item_nbr" in str(err) and "unit_sales" in str(err) and "onpromotion" in str(err)
     else:
         raise AssertionError("missing columns were accepted")
+
+
+def test_copies_are_dropped_inside_their_series(spark):
+    """The same rows as with one per id, also for the first day of a series and for null sales."""
+    sold = [(1, D(2017, 1, 1), 1, 1, 2.0, "1"), (2, D(2017, 1, 2), 1, 1, None, ""), (3, D(2017, 1, 2), 2, 1, -1.0, "0")]
+    table = feed(spark, [*sold, sold[1], sold[0], sold[0], (4, D(2017, 1, 3), 1, 1, 1.0, "?")]).repartition(3)
+    wanted = sorted(map(str, cleaning.clean_sales(table).drop("id").collect()))
+    assert len(wanted) == 3 and sorted(map(str, cleaning.clean_series_sales(table).collect())) == wanted

@@ -31,6 +31,12 @@ def test_rows_move_to_their_series_before_lookups_widen_them(spark, sf0001):
     assert [{c.split("#")[0].strip() for c in cols.split(",")} for cols in moved] == [{*schemas.ROW_KEY, "unit_sales", "onpromotion"}]
 
 
+def test_feature_rows_are_shuffled_once(spark, sf0001):
+    """Copies are dropped where the series features are computed, without a shuffle and hash table of all ids."""
+    plan = _formatted(inputs.feature_table(spark, sf0001))
+    assert "hashpartitioning(id#" not in plan, plan
+
+
 def test_saved_model_tables_hold_only_what_models_read(spark, sf0001):
     wanted = {*schemas.ROW_KEY, "unit_sales", "split", *schemas.CORE_FEATURES, *schemas.OPTIONAL_FEATURES}
     assert set(inputs.model_split_table(spark, sf0001).columns) == wanted
