@@ -1,4 +1,5 @@
 import random
+from statistics import mean, stdev
 
 from builders import D, daily, enriched
 from shelfcast.operators import features
@@ -90,3 +91,15 @@ def test_a_later_row_never_changes_earlier_features(spark):
     longer = {(1, 1): series[(1, 1)] + [100.0]}
     after = features.build_feature_table(enriched(spark, _rows(longer))).where(f"date < '{D(2017, 1, 9)}'")
     assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
+
+
+def test_rolling_features_of_long_series_with_gaps(spark):
+    rng = random.Random(8)
+    sales = [rng.choice([None, 0.1, 2.5, 7.0, 1e6]) for _ in range(80)] + [0.1] * 8
+    got = features.build_feature_table(enriched(spark, _rows({(1, 1): sales}))).orderBy("date").collect()
+    for i, row in enumerate(got):
+        week, month = ([v for v in sales[max(0, i - n) : i] if v is not None] for n in (7, 28))
+        expected = mean(week or [0]), mean(month or [0]), stdev(week) if len(week) > 1 else 0
+        for value, right in zip((row.rolling_mean_7, row.rolling_mean_28, row.rolling_std_7), expected):
+            assert abs(value - right) <= 1e-9 * max(1, right)
+    assert got[-1].rolling_std_7 == 0

@@ -37,6 +37,11 @@ def test_feature_rows_are_shuffled_once(spark, sf0001):
     assert "hashpartitioning(id#" not in plan, plan
 
 
+def test_series_features_look_rows_up_instead_of_adding_frames_up_anew(spark, sf0001):
+    frames = re.findall(r"RowFrame, (-\d+), (-\d+)", _formatted(inputs.feature_table(spark, sf0001)))
+    assert frames and all(first == last for first, last in frames), frames
+
+
 def test_saved_model_tables_hold_only_what_models_read(spark, sf0001):
     wanted = {*schemas.ROW_KEY, "unit_sales", "split", *schemas.CORE_FEATURES, *schemas.OPTIONAL_FEATURES}
     assert set(inputs.model_split_table(spark, sf0001).columns) == wanted
