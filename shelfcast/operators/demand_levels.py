@@ -13,35 +13,73 @@ from shelfcast import schemas
 LEAST_ROWS = 28
 
 
+#: Sales that are searched together, so that arrays stay small whatever the number of series.
+TOGETHER = 32_768
+
+
 def stretch_starts(sales: np.ndarray, least: int = LEAST_ROWS) -> list[int]:
-    """First rows of the stretches whose squared errors plus penalty for each break are smallest.
+    """First rows of the best stretches of one series; see all_stretch_starts."""
+    return all_stretch_starts([sales], least)[0]
+
+
+def all_stretch_starts(series: list[np.ndarray], least: int = LEAST_ROWS) -> list[list[int]]:
+    """Per series: first rows of the stretches whose squared errors plus penalty for each break are smallest.
 
     The penalty is 3 v ln(n), v being half the mean squared step of log sales. Of equally good divisions
-    the one with fewest stretches counts, then the one with the earliest breaks. ``best[i]`` is the cost
-    of the rows from i on, so the search runs backwards.
+    the one with fewest stretches counts, then the one with the earliest breaks. Series of similar length
+    are searched together, which takes far fewer steps than one by one.
+    """
+    found = [[0] for _ in series]
+    searched = []
+    for at, sales in enumerate(series):
+        if len(sales) >= 2 * least:
+            y = np.log1p(sales)
+            penalty = 1.5 * np.mean(np.diff(y) ** 2) * np.log(len(y))
+            if 0 < penalty < np.inf:
+                searched.append((len(y), at, y - y.mean(), penalty))
+    searched.sort(key=lambda s: s[:2])
+    while searched:
+        group = searched[-max(1, TOGETHER // searched[-1][0]) :]
+        del searched[-len(group) :]
+        for (_, at, _, _), starts in zip(group, _search([y for _, _, y, _ in group], np.array([p for *_, p in group]), least)):
+            found[at] = starts
+    return found
+
+
+def _search(series: list[np.ndarray], penalty: np.ndarray, least: int) -> list[list[int]]:
+    """Starts of the best stretches of centred series.
+
+    ``best[:, i]`` is the cost of the rows from i on, so the search runs backwards. The series end together:
+    the zeros before shorter ones are never part of what lies behind them.
     """
-    n = len(sales)
-    if n < 2 * least:
-        return [0]
-    y = np.log1p(sales)
-    penalty = 1.5 * np.mean(np.diff(y) ** 2) * np.log(n)
-    if penalty == 0:
-        return [0]
-    y = y - y.mean()
-    total, square = np.append(0, np.cumsum(y)), np.append(0, np.cumsum(y * y))
-    best, breaks, following = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    best[n] = -penalty
+    n = max(map(len, series))
+    y = np.stack([np.append(np.zeros(n - len(s)), s) for s in series])
+    total, square = (np.pad(np.cumsum(v, axis=1), ((0, 0), (1, 0))) for v in (y, y * y))
+    best, rank = np.full((len(y), n + 1), np.inf), np.zeros((len(y), n + 1), int)
+    breaks, following = np.zeros_like(rank), np.zeros_like(rank)
+    best[:, n] = -penalty
+    rank[:, n] = n
+    lines = np.arange(len(y))
     for i in range(n - least, -1, -1):
-        ends = np.append(np.arange(i + least, n - least + 1), n)
-        cost = square[ends] - square[i] - (total[ends] - total[i]) ** 2 / (ends - i) + penalty + best[ends]
-        close = ends[cost <= cost.min() + 1e-9]
-        end = close[np.lexsort((close, breaks[close] + (close < n)))[0]]
-        best[i], breaks[i], following[i] = cost.min(), breaks[end] + (end < n), end
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at = int(following[at])
-    return starts
+        # Ends between n - least and n would leave too short a stretch: their cost is infinite.
+        ends = slice(i + least, n + 1)
+        gap = total[:, ends] - total[:, i, None]
+        cost = square[:, ends] - square[:, i, None] - gap**2 / np.arange(least, n + 1 - i) + penalty[:, None] + best[:, ends]
+        least_cost = cost.min(axis=1)
+        close = np.where(cost <= least_cost[:, None] + 1e-9, rank[:, ends], np.iinfo(int).max)
+        end = i + least + close.argmin(axis=1)
+        best[:, i], following[:, i] = least_cost, end
+        breaks[:, i] = breaks[lines, end] + (end < n)
+        rank[:, i] = (breaks[:, i] + 1) * (n + 1) + i  # fewest breaks first, then the earliest
+    found = []
+    for line, own in enumerate(series):
+        first, starts = n - len(own), []
+        at = first
+        while at < n:
+            starts.append(at - first)
+            at = int(following[line, at])
+        found.append(starts)
+    return found
 
 
 def demand_breaks(clean: DataFrame) -> DataFrame:
@@ -52,7 +90,7 @@ def demand_breaks(clean: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def starts(series: pd.Series) -> pd.Series:
-        return pd.Series([stretch_starts(np.asarray(s, float)) for s in series])
+        return pd.Series(all_stretch_starts([np.asarray(s, float) for s in series]))
 
     rows = F.sort_array(F.collect_list(F.struct("date", "unit_sales")))
     series = clean.where("unit_sales IS NOT NULL").groupBy(*schemas.SERIES_KEY).agg(rows.alias("rows"))

@@ -139,3 +139,12 @@ def test_empty_feed_has_no_rows(spark):
     feed = spark.createDataFrame([], schemas.SALES_FEED)
     row = cleaning.sales_quality_report(feed, spark.createDataFrame([], schemas.PRODUCTS), spark.createDataFrame([], schemas.STORES)).first()
     assert row["rows"] == row["repeated_rows"] == row["distinct_ids"] == 0
+
+
+def test_series_searched_together_keep_their_own_breaks():
+    rng = np.random.default_rng(4)
+    series = [np.round(rng.gamma(2, 3, n)) * np.where(np.arange(n) < n // 2, 1, 5) for n in (3, 60, 61, 200, 90, 200)]
+    series += [np.tile([0.0, 1.0], 40), np.ones(70)]
+    together = demand_levels.all_stretch_starts(series)
+    assert together == [demand_levels.stretch_starts(s) for s in series]
+    assert [len(starts) for starts in together[-2:]] == [1, 1] and together[3][1] in range(95, 106)
