@@ -103,3 +103,14 @@ def test_rolling_features_of_long_series_with_gaps(spark):
         for value, right in zip((row.rolling_mean_7, row.rolling_mean_28, row.rolling_std_7), expected):
             assert abs(value - right) <= 1e-9 * max(1, right)
     assert got[-1].rolling_std_7 == 0
+
+
+def test_rolling_means_add_sales_from_the_earliest_on(spark):
+    rng = random.Random(9)
+    sales = [round(rng.uniform(0, 100), 3) for _ in range(60)]
+    got = features.rolling_means(enriched(spark, _rows({(1, 1): sales}))).orderBy("date").collect()
+    for i, row in enumerate(got[1:], 1):
+        total = 0.0
+        for value in sales[max(0, i - 28) : i]:
+            total += value
+        assert row.rolling_mean_28 == total / min(i, 28)
